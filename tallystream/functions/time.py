@@ -38,3 +38,10 @@ def event_millis(time_text: Column | str) -> Column:
     t = F.col(time_text) if isinstance(time_text, str) else time_text
     ok = (F.length(t) == 13) & t.rlike("^[0-9]{13}")
     return F.when(ok, t.cast("bigint"))
+
+
+def utc_format(ts: Column | str, fmt: str) -> Column:
+    """Format a timestamp as UTC wall time, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), col.cast("timestamp_ntz"))
+    return F.date_format(utc_wall, fmt)

@@ -1,0 +1 @@
+"""Writers: topics, HTTP collector, console, partitioned archives, merged tables."""
