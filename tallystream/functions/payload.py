@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from tallystream.functions.evaluation import computed_once
+
 # Signal payload layout: member "data" is an array of strings; positions 0..3 are
 # the event type, the hotel name (the counted key), the guest guid and the event
 # time in epoch milliseconds as text.
@@ -135,7 +137,7 @@ def classify_payloads(
     # Catalyst does not inline a non-trivial expression into several uses.
     text = raw.cast("string")
     parsed = F.when(F.is_valid_utf8(raw), F.when(_json_text_complete(text), F.try_parse_json(text)))
-    df1 = df.select(*kept, parsed.alias(_VARIANT))
+    df1 = df.select(*kept, computed_once(parsed).alias(_VARIANT))
     v = F.col(_VARIANT)
     if layout.is_array:
         container = F.try_variant_get(v, f"$.{layout.container}", "array<variant>")
