@@ -312,3 +312,31 @@ def batch_tap_counts(spark: SparkSession, tables_dir: str, batch_seconds: int =
         F.sum("g").alias("n_good"),
         F.count("hotel").alias("n_keys"),
     )
+
+
+# Avro layout of a signal: record Signal { data: array of nullable string }.
+AVRO_SIGNAL_SCHEMA = (
+    '{"type":"record","name":"Signal","fields":'
+    '[{"name":"data","type":{"type":"array","items":["null","string"]}}]}'
+)
+
+
+def avro_signal_hotels(avro_payloads: DataFrame, schema_json: str = AVRO_SIGNAL_SCHEMA, on_error: str = "fail") -> DataFrame:
+    """Decode Avro signal payloads (``msg_value``) and take the hotel at position 1.
+
+    Payloads that are not a datum of the schema, or lack a string at position
+    1, fail the job by default or are dropped with ``on_error="drop"``.
+    """
+    from tallystream.functions.avro import decode_avro
+    from tallystream.functions.payload import fail_on_bad
+
+    decoded = avro_payloads.select(
+        "topic", "kafka_partition", "kafka_offset", decode_avro(F.col("msg_value"), schema_json).alias("rec")
+    )
+    hotel = F.get(F.col("rec.data"), 1)
+    out = decoded.select(
+        "topic", "kafka_partition", "kafka_offset", hotel.alias("hotel"),
+        F.when(F.col("rec").isNull(), "not_avro").when(hotel.isNull(), "no_hotel").alias("reason"),
+    )
+    out = fail_on_bad(out, where=["topic", "kafka_partition", "kafka_offset"]) if on_error == "fail" else out.filter(F.col("reason").isNull())
+    return out.select("topic", "kafka_partition", "kafka_offset", "hotel")
