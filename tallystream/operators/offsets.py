@@ -32,8 +32,12 @@ def producer_retries(records: DataFrame, *, bucket_width: int = 1 << 20) -> Data
     null value is never a retry.  Output ``topic, kafka_partition,
     kafka_offset, prev_offset``; a chain of retries gives one row per link.
     """
-    distinct = dedup_records(records.select(*RECORD_ID, "msg_key", "msg_value"))
-    prev = with_previous(distinct, PARTITION_ID, "kafka_offset", ("msg_key", "msg_value"), bucket_width=bucket_width)
+    # Copies of a record share an offset and are identical, so the ordered
+    # window drops them itself: no separate de-duplication shuffle.
+    prev = with_previous(
+        records.select(*RECORD_ID, "msg_key", "msg_value"), PARTITION_ID, "kafka_offset", ("msg_key", "msg_value"),
+        bucket_width=bucket_width, drop_repeats=True,
+    )
     is_retry = (
         F.col("msg_value").isNotNull()
         & F.col("prev_kafka_offset").isNotNull()
@@ -109,7 +113,7 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Per group and partition: latest commit, end of log, lag and unread records."""
     latest = latest_commits(commits).select("group_id", *PARTITION_ID, "committed_offset")
     offsets = records.select(*RECORD_ID).distinct()
-    log_end = offsets.groupBy(*PARTITION_ID).agg((F.max("kafka_offset") + 1).alias("log_end_offset"))
+    log_end = records.groupBy(*PARTITION_ID).agg((F.max("kafka_offset") + 1).alias("log_end_offset"))
     pending = (
         offsets.join(latest, list(PARTITION_ID))
         .filter(F.col("kafka_offset") >= F.col("committed_offset"))

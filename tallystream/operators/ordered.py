@@ -4,7 +4,8 @@ A window ``lag`` over (topic, partition) would put a whole topic partition,
 possibly a third of all rows, into one task.  Here each sequence is cut into
 buckets of the ordering value; ``lag`` runs within a bucket, and the first row
 of a bucket takes the last row of the nearest earlier non-empty bucket from a
-per-bucket summary, which has one row per bucket.
+per-bucket summary, which has one row per bucket.  The summary is joined on
+the window's own partitioning keys, so the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -22,31 +23,31 @@ def with_previous(
     *,
     bucket_width: int = 1 << 20,
     prefix: str = "prev_",
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add ``prev_<order>`` and ``prev_<c>`` for each ``c`` in ``carry``: the
     values of the row with the next lower ``order`` in the same sequence, or
-    null for the first row.  ``order`` must be an integer column that is
-    unique within a sequence."""
+    null for the first row.  ``order`` is an integer column.
+
+    With ``drop_repeats``, rows whose ``order`` value repeats are taken as
+    copies of one record: one of them is kept, and the previous row of a
+    record is the previous distinct ``order`` value.
+    """
     parts = list(partition_by)
     fields = [order, *carry]
-    bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint")
-    b = df.withColumn("_bucket", bucket)
+    b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint"))
     within = Window.partitionBy(*parts, "_bucket").orderBy(order)
-    lagged = b.select(
-        "*",
-        *[F.lag(f).over(within).alias(prefix + f) for f in fields],
-        (F.row_number().over(within) == 1).alias("_first"),
-    )
+    lagged = b.select("*", *[F.lag(f).over(within).alias("_lag_" + f) for f in fields])
+    if drop_repeats:
+        lagged = lagged.filter(F.col("_lag_" + order).isNull() | (F.col("_lag_" + order) != F.col(order)))
     last_of_bucket = b.groupBy(*parts, "_bucket").agg(
         F.max_by(F.struct(*[F.col(f) for f in fields]), F.col(order)).alias("_last")
     )
     across = Window.partitionBy(*parts).orderBy("_bucket")
     prev_bucket = last_of_bucket.select(*parts, "_bucket", F.lag("_last").over(across).alias("_prev"))
-    firsts = lagged.filter("_first").drop(*[prefix + f for f in fields]).join(prev_bucket, [*parts, "_bucket"], "left")
-    firsts = firsts.select(
-        *[c for c in lagged.columns if c not in {prefix + f for f in fields}],
-        *[F.col("_prev")[f].alias(prefix + f) for f in fields],
+    joined = lagged.join(prev_bucket, [*parts, "_bucket"], "left")
+    first = F.col("_lag_" + order).isNull()
+    return joined.select(
+        *[c for c in df.columns],
+        *[F.when(first, F.col("_prev")[f]).otherwise(F.col("_lag_" + f)).alias(prefix + f) for f in fields],
     )
-    rest = lagged.filter(~F.col("_first"))
-    out = rest.unionByName(firsts)
-    return out.drop("_bucket", "_first")

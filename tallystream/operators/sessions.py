@@ -31,24 +31,29 @@ def sessions_by_gap(
 
     Output ``key, session_start_ms, session_end_ms, n_events`` and, with
     ``attr``, ``n_<attr>s``: distinct values of ``attr`` in the session.  The
-    end is the last event plus the gap.
+    end is the last event plus the gap.  The local sessions are checkpointed
+    (eagerly) into the session's checkpoint folder.
     """
     if gap_ms <= 0:
         raise ValueError("gap must be positive")
     width = bucket_ms or max(gap_ms * 6, 3_600_000)
     ev = events.withColumn("_b", F.floor(F.col(t) / F.lit(width)).cast("bigint"))
 
-    # 1. local sessions inside each (key, bucket)
+    # 1. local session start of every event, inside its (key, bucket)
     w_local = Window.partitionBy(key, "_b").orderBy(t)
     prev_t = F.lag(t).over(w_local)
     flagged = ev.withColumn("_new", prev_t.isNull() | (F.col(t) - prev_t >= F.lit(gap_ms)))
     w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = flagged.withColumn("_ls", F.max(F.when(F.col("_new"), F.col(t))).over(w_run))
-    local_sessions = local.groupBy(key, "_b", "_ls").agg(F.max(t).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    # Both the bucket summary and the final aggregation read these rows; a
+    # reliable checkpoint of the few projected columns replaces a second
+    # decode of the input.
+    local = local.select(key, t, "_b", "_ls", *([attr] if attr else [])).checkpoint(eager=True)
 
-    # 2. link buckets: one summary row per non-empty (key, bucket)
-    per_bucket = local_sessions.groupBy(key, "_b").agg(
-        F.min("_ls").alias("_first_ls"), F.max("_ls").alias("_last_ls"), F.max("_last").alias("_last_t")
+    # 2. link buckets: one summary row per non-empty (key, bucket); the rows
+    # are already clustered by (key, bucket), so this aggregation adds no shuffle
+    per_bucket = local.groupBy(key, "_b").agg(
+        F.min("_ls").alias("_first_ls"), F.max("_ls").alias("_last_ls"), F.max(t).alias("_last_t")
     )
     w_b = Window.partitionBy(key).orderBy("_b")
     conn = F.coalesce(F.col("_first_ls") - F.lag("_last_t").over(w_b) < F.lit(gap_ms), F.lit(False))
@@ -60,26 +65,19 @@ def sessions_by_gap(
         "_g_first", F.when(F.col("_conn"), F.lag("_g_last").over(w_b)).otherwise(F.col("_first_ls"))
     ).select(key, "_b", "_first_ls", "_g_first")
 
-    # 3. global session start of every local session
-    mapped = local_sessions.join(linked, [key, "_b"]).withColumn(
-        "_gs", F.when(F.col("_ls") == F.col("_first_ls"), F.col("_g_first")).otherwise(F.col("_ls"))
+    # 3. global session start of every event, then one aggregation per session
+    mapped = local.join(linked, [key, "_b"]).select(
+        key, t, *([attr] if attr else []),
+        F.when(F.col("_ls") == F.col("_first_ls"), F.col("_g_first")).otherwise(F.col("_ls")).alias("session_start_ms"),
     )
-    sessions = mapped.groupBy(key, "_gs").agg(
-        (F.max("_last") + F.lit(gap_ms)).alias("session_end_ms"), F.sum("_n").alias("n_events")
-    )
-    out = sessions.select(key, F.col("_gs").alias("session_start_ms"), "session_end_ms", F.col("n_events").cast("bigint"))
     if attr is None:
-        return out
-    pairs = local.select(key, "_b", "_ls", attr).distinct()
-    session_of = mapped.select(key, "_b", "_ls", "_gs")
-    distinct_attr = (
-        pairs.join(session_of, [key, "_b", "_ls"])
-        .select(key, "_gs", attr)
-        .distinct()
-        .groupBy(key, "_gs")
-        .agg(F.count(attr).alias(f"n_{attr}s"))
-        .withColumnRenamed("_gs", "session_start_ms")
-    )
-    return out.join(distinct_attr, [key, "session_start_ms"], "left").select(
-        *out.columns, F.coalesce(F.col(f"n_{attr}s"), F.lit(0)).cast("bigint").alias(f"n_{attr}s")
+        sessions = mapped.groupBy(key, "session_start_ms").agg(
+            (F.max(t) + F.lit(gap_ms)).alias("session_end_ms"), F.count(F.lit(1)).alias("n_events")
+        )
+        return sessions
+    per_attr = mapped.groupBy(key, "session_start_ms", attr).agg(F.max(t).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    return per_attr.groupBy(key, "session_start_ms").agg(
+        (F.max("_last") + F.lit(gap_ms)).alias("session_end_ms"),
+        F.sum("_n").cast("bigint").alias("n_events"),
+        F.count(attr).alias(f"n_{attr}s"),
     )

@@ -36,8 +36,11 @@ def count_min_estimates(
     """
     width = int(math.ceil(math.e / epsilon))
     depth = int(math.ceil(math.log(1.0 / delta)))
+    # The keys are read twice (to fill the sketch and to list the distinct
+    # keys); a checkpoint of the single key column replaces a second decode.
+    keys = keys.select(key).checkpoint(eager=True)
     sketch = count_min_cells(keys, key, width, depth, seed)
-    distinct = keys.select(key).distinct()
+    distinct = keys.distinct()
     probes = distinct.select(
         F.col(key), F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
     ).select(key, "row", F.pmod(F.xxhash64(F.col("row"), F.lit(seed), F.col(key)), F.lit(width)).alias("cell"))
@@ -74,7 +77,9 @@ def misra_gries(keys: DataFrame, key: str, k: int) -> tuple[DataFrame, DataFrame
     """
     schema = f"{key} string, c bigint"
     parts = keys.select(key).mapInPandas(_misra_gries_partition(key, k), schema)
-    summed = parts.groupBy(key).agg(F.sum("c").alias("c"))
+    # Bounded by (tasks x k) rows; checkpointed because the total, the cut and
+    # the counters are all read from it.
+    summed = parts.groupBy(key).agg(F.sum("c").alias("c")).checkpoint(eager=True)
     total = summed.filter(F.col(key).isNull()).select(F.col("c").alias("n"))
     counters = summed.filter(F.col(key).isNotNull())
     cut = counters.orderBy(F.col("c").desc()).limit(k + 1).agg(

@@ -23,14 +23,22 @@ def watermarked_window_counts(
     """Tumbling event-time counts where a row is dropped when its window ended
     at or before its batch's watermark.  Output ``window_start_ms, key, cnt,
     n_dropped`` for windows with at least one kept row."""
-    marks = batch_watermarks(events, delay_ms, batch, t)
     start = F.col(t) - F.pmod(F.col(t), F.lit(window_ms))
-    rows = events.join(marks, batch).select(
-        start.alias("window_start_ms"),
-        key,
-        (F.col("watermark_ms").isNotNull() & (start + F.lit(window_ms) <= F.col("watermark_ms"))).alias("_dropped"),
+    # Rows reduced to (batch, window, key) counts with the batch's largest event
+    # time; both the watermarks and the final counts are read from this frame,
+    # so it is checkpointed instead of decoding the input twice.
+    per_batch = (
+        events.groupBy(batch, start.alias("window_start_ms"), key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(t).alias(t))
+        .checkpoint(eager=True)
+    )
+    marks = batch_watermarks(per_batch, delay_ms, batch, t)
+    rows = per_batch.join(marks, batch).select(
+        "window_start_ms", key, "_n",
+        (F.col("watermark_ms").isNotNull() & (F.col("window_start_ms") + F.lit(window_ms) <= F.col("watermark_ms"))).alias("_dropped"),
     )
     agg = rows.groupBy("window_start_ms", key).agg(
-        F.count_if(~F.col("_dropped")).alias("cnt"), F.count_if(F.col("_dropped")).alias("n_dropped")
+        F.sum(F.when(~F.col("_dropped"), F.col("_n")).otherwise(0)).alias("cnt"),
+        F.sum(F.when(F.col("_dropped"), F.col("_n")).otherwise(0)).alias("n_dropped"),
     )
     return agg.filter(F.col("cnt") >= 1)
