@@ -1,49 +1,54 @@
-"""Hourly count anomalies against a per-key baseline learned from its history."""
+"""Hourly count anomalies against a per-key, per-hour-of-day baseline."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
 
 
 def hourly_anomalies(
     hourly: DataFrame,
     key: str = "hotel",
     *,
-    history_hours: int = 24 * 7,
-    min_history_hours: int = 24,
+    history_days: int = 7,
+    min_history_days: int = 3,
     threshold: float = 4.0,
-    min_expected: float = 1.0,
+    min_expected: float = 2.0,
 ) -> DataFrame:
-    """Flag (key, hour) counts far from the key's trailing baseline.
+    """Flag (key, hour) counts far from the same hour of day on earlier days.
 
-    ``hourly`` holds ``key, hour_start_ms, cnt`` for hours with rows.  The
-    baseline of an hour is the mean and variance over the previous
-    ``history_hours`` hours, where hours without rows count as zero: sums over
-    a range window divided by the window length, so no zero rows are made.
-    The score is (cnt - mean) / sqrt(max(variance, mean, 1)), a Poisson-aware
-    z-score; |score| >= threshold is a spike or a drop.  A key needs
-    ``min_history_hours`` of history, and a drop needs a mean of at least
-    ``min_expected``.
+    ``hourly`` holds ``key, hour_start_ms, cnt`` for hours with rows.  Signals
+    follow the time of day, so the baseline of an hour is the mean and
+    variance of the key's counts at the same hour on the previous
+    ``history_days`` days; a day without rows at that hour counts as zero (the
+    sums are divided by the number of days, so no zero rows are made).  The
+    score is (cnt - mean) / sqrt(max(variance, mean, 1)), a Poisson-aware
+    z-score, and |score| >= threshold is a spike or a drop.  A key needs
+    ``min_history_days`` of history, and a drop needs an expected count of
+    at least ``min_expected``.  Hours with no rows at all are not scored.
+
+    Windows are partitioned by (key, hour of day) and hold one row per day.
     """
+    hod = F.pmod(F.floor(F.col("hour_start_ms") / HOUR_MS), F.lit(24))
+    rows = hourly.withColumn("_hod", hod)
     w = (
-        Window.partitionBy(key)
+        Window.partitionBy(key, "_hod")
         .orderBy("hour_start_ms")
-        .rangeBetween(-history_hours * HOUR_MS, -HOUR_MS)
+        .rangeBetween(-history_days * DAY_MS, -DAY_MS)
     )
     first_seen = F.min("hour_start_ms").over(Window.partitionBy(key))
-    s = F.sum("cnt").over(w)
-    s2 = F.sum(F.col("cnt") * F.col("cnt")).over(w)
-    with_base = hourly.select(
+    with_base = rows.select(
         key, "hour_start_ms", "cnt",
-        F.coalesce(s, F.lit(0)).alias("s"), F.coalesce(s2, F.lit(0)).alias("s2"),
-        first_seen.alias("first_seen"),
+        F.coalesce(F.sum("cnt").over(w), F.lit(0)).alias("_s"),
+        F.coalesce(F.sum(F.col("cnt") * F.col("cnt")).over(w), F.lit(0)).alias("_s2"),
+        first_seen.alias("_first"),
     )
-    span = F.least(F.lit(history_hours), ((F.col("hour_start_ms") - F.col("first_seen")) / HOUR_MS).cast("bigint"))
-    mean = F.col("s") / F.col("span")
-    var = F.greatest(F.col("s2") / F.col("span") - mean * mean, F.lit(0.0))
-    scored = with_base.withColumn("span", span).filter(F.col("span") >= min_history_hours).select(
+    days = F.least(F.lit(history_days), F.floor((F.col("hour_start_ms") - F.col("_first")) / DAY_MS))
+    mean = F.col("_s") / F.col("_days")
+    var = F.greatest(F.col("_s2") / F.col("_days") - mean * mean, F.lit(0.0))
+    scored = with_base.withColumn("_days", days).filter(F.col("_days") >= min_history_days).select(
         key, "hour_start_ms", "cnt",
         mean.alias("baseline_mean"),
         F.sqrt(var).alias("baseline_std"),

@@ -122,3 +122,22 @@ def test_arrival_lag_quantiles_ranks(spark, sf001):
             lo = sum(v < r[col] for v in vals)
             hi = sum(v <= r[col] for v in vals)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_anomalies_flag_spike_and_drop_against_hour_of_day(spark):
+    from tallystream.operators.anomalies import DAY_MS, HOUR_MS, hourly_anomalies
+
+    # Made-up hourly counts: a daily cycle (low at night, high by day) for ten
+    # days, then one spike at night and one drop by day on the last day.
+    rows = []
+    for d in range(10):
+        for h in range(24):
+            cnt = 5 if h < 8 else 60
+            if d == 9 and h == 3:
+                cnt = 40
+            if d == 9 and h == 14:
+                cnt = 10
+            rows.append(("x", d * DAY_MS + h * HOUR_MS, cnt))
+    df = spark.createDataFrame(rows, "hotel string, hour_start_ms long, cnt long")
+    got = {(r["hour_start_ms"], r["kind"]) for r in hourly_anomalies(df).collect()}
+    assert got == {(9 * DAY_MS + 3 * HOUR_MS, "spike"), (9 * DAY_MS + 14 * HOUR_MS, "drop")}
