@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallystream.functions import render
-from tallystream.functions.time import floor_ms, utc_format
+from tallystream.functions.time import utc_format
 from tallystream.operators import counts
 from tallystream.operators.batching import json_array_batches, single_record_requests
 from tallystream.operators.decode import decode_signals

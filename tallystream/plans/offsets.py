@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tallystream.functions import render
+from tallystream.functions.time import floor_ms
 from tallystream.operators import counts, offsets
 from tallystream.operators.decode import decode_signals
 from tallystream.plans.common import profile, records
@@ -59,3 +60,15 @@ def hotel_signal_counts_resume(
         "batch_start_ms", "hotel", "cnt",
         render.metric_text_line(F.lit(p.job_name), F.lit(render.DEFAULT_METRIC), render.key_count_text("hotel", "cnt")).alias("line"),
     )
+
+
+def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition and arrival hour: rows, and the partition's share of
+    its topic's rows in that hour, to size reader parallelism and find hot
+    partitions.  The share window holds one row per partition of a topic."""
+    raw = read_table(spark, tables_dir, "signal_messages")
+    per = raw.groupBy("topic", "kafka_partition", floor_ms("kafka_ts", 3600).alias("hour_start_ms")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    total = F.sum("n_rows").over(Window.partitionBy("topic", "hour_start_ms"))
+    return per.select("topic", "kafka_partition", "hour_start_ms", "n_rows", (F.col("n_rows") / total).alias("share"))

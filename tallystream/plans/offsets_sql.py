@@ -67,3 +67,10 @@ SELECT (ts_us // 5000000) * 5000 AS batch_start_ms, hotel, count(*) AS cnt,
        'JobName=lodging-signal-counter-test, Metric=messageCount, Count=' || hotel || ',' || count(*) AS line
 FROM unread GROUP BY 1, 2
 """
+
+PARTITION_SKEW_REPORT = """
+WITH p AS (SELECT topic, kafka_partition, (epoch_us(kafka_ts) // 3600000000) * 3600000 AS hour_start_ms, count(*) AS n_rows
+           FROM signal_messages GROUP BY ALL)
+SELECT topic, kafka_partition, hour_start_ms, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY topic, hour_start_ms) AS share
+FROM p
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tallystream.functions import render
 from tallystream.functions.payload import STRUCT_SIGNAL_SCHEMA
-from tallystream.functions.time import MS_PER_DAY, event_millis, floor_ms, ts_millis
+from tallystream.functions.time import event_millis, floor_ms, ts_millis
 from tallystream.operators import counts
 from tallystream.operators.batching import json_array_batches as pack_json_arrays
 from tallystream.operators.decode import (
@@ -251,9 +251,11 @@ def distinct_guests_per_hotel_day(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def approx_distinct_guests_per_hotel_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """As above with a HyperLogLog++ estimate: fixed memory per group, and the
-    registers merge by maximum, so the result does not depend on row order."""
+def approx_distinct_guests_per_hotel_day(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """As above with a HyperLogLog++ estimate: fixed memory per group (4,096
+    registers at rsd 0.02), and the registers merge by maximum, so the result
+    does not depend on row order or partitioning.  Small groups are counted
+    almost exactly by the sketch's linear-counting range."""
     good = good_signals(spark, tables_dir)
     day = good.select(floor_ms("kafka_ts", 86_400).alias("day_start_ms"), "hotel", "guid")
     return day.groupBy("day_start_ms", "hotel").agg(
@@ -340,3 +342,15 @@ def avro_signal_hotels(avro_payloads: DataFrame, schema_json: str = AVRO_SIGNAL_
     )
     out = fail_on_bad(out, where=["topic", "kafka_partition", "kafka_offset"]) if on_error == "fail" else out.filter(F.col("reason").isNull())
     return out.select("topic", "kafka_partition", "kafka_offset", "hotel")
+
+
+def hotel_topic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hotel and UTC day, good signals on each topic and that topic's share
+    of the hotel's day, to see mobile and replay traffic per hotel.
+
+    The share window runs over (day, hotel) and holds one row per topic.
+    """
+    good = good_signals(spark, tables_dir).select(floor_ms("kafka_ts", 86_400).alias("day_start_ms"), "hotel", "topic")
+    c = counts.count_by_key(good, key="topic", by=("day_start_ms", "hotel"))
+    total = F.sum("cnt").over(Window.partitionBy("day_start_ms", "hotel"))
+    return c.select("day_start_ms", "hotel", "topic", "cnt", (F.col("cnt") / total).alias("share"))

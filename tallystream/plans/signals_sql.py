@@ -173,3 +173,8 @@ SELECT * FROM signal_messages WHERE topic = 'lodging.signals.mobile'
 MESSAGE_VALUES = "SELECT msg_value AS value FROM signal_messages"
 
 REBALANCE_MESSAGES = "SELECT * FROM signal_messages"
+
+HOTEL_TOPIC_MIX = CLASSIFIED_SIGNALS + """
+, c AS (SELECT (ts_us // 86400000000) * 86400000 AS day_start_ms, hotel, topic, count(*) AS cnt FROM good GROUP BY ALL)
+SELECT day_start_ms, hotel, topic, cnt, cnt / sum(cnt) OVER (PARTITION BY day_start_ms, hotel) AS share FROM c
+"""

@@ -101,7 +101,6 @@ def test_approx_distinct_guests_bounds(spark, sf001):
 
 
 def test_arrival_lag_quantiles_ranks(spark, sf001):
-    import pandas as pd
 
     d = sf001
     good = S.decode_signals_job(spark, d).select("topic", "kafka_offset", "kafka_partition", "time_ms")

@@ -14,6 +14,7 @@ CASES = [
     (O.latest_committed_offsets, Q.LATEST_COMMITTED_OFFSETS),
     (O.consumer_lag, Q.CONSUMER_LAG),
     (O.hotel_signal_counts_resume, Q.HOTEL_SIGNAL_COUNTS_RESUME),
+    (O.partition_skew_report, Q.PARTITION_SKEW_REPORT),
 ]
 
 

@@ -6,7 +6,6 @@ import math
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tallystream.plans import thrift as T
 from tests import thrift_reference as R
