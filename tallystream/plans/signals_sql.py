@@ -178,3 +178,22 @@ HOTEL_TOPIC_MIX = CLASSIFIED_SIGNALS + """
 , c AS (SELECT (ts_us // 86400000000) * 86400000 AS day_start_ms, hotel, topic, count(*) AS cnt FROM good GROUP BY ALL)
 SELECT day_start_ms, hotel, topic, cnt, cnt / sum(cnt) OVER (PARTITION BY day_start_ms, hotel) AS share FROM c
 """
+
+METRIC_JSON_RECORDS = CLASSIFIED_SIGNALS + _PROD + """
+SELECT batch_start_ms AS epochMs,
+       json_object('metric', 'messageCount', 'data', hotel || ',' || cnt, 'jobName', 'lodging-signal-counter',
+                   'epochMs', batch_start_ms)::VARCHAR AS body
+FROM prod
+"""
+
+JSON_ARRAY_BATCHES = CLASSIFIED_SIGNALS + _PROD + """
+, recs AS (
+  SELECT batch_start_ms AS epochMs, hotel,
+         json_object('metric', 'messageCount', 'data', hotel || ',' || cnt, 'jobName', 'lodging-signal-counter',
+                     'epochMs', batch_start_ms)::VARCHAR AS rec,
+         ((row_number() OVER (PARTITION BY batch_start_ms ORDER BY hotel) - 1) // 1000)::INTEGER AS chunk
+  FROM prod
+)
+SELECT epochMs, chunk, count(*)::INTEGER AS n_records, '[' || string_agg(rec, ',' ORDER BY hotel) || ']' AS body
+FROM recs GROUP BY ALL
+"""
