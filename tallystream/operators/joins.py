@@ -1,0 +1,22 @@
+"""Joins against small tables with a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Rows up to which a side is broadcast; a few million narrow rows.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast when it holds at most ``max_rows`` rows.
+
+    Counting runs one small job on the side alone.  Beyond the limit the side
+    is returned unchanged and the planner picks a shuffle join, where adaptive
+    execution splits skewed keys.  Use it for sides whose size follows the
+    topology (partitions, groups, batch intervals), not the data volume; the
+    key of such a join can be hot (one topic partition may hold a third of
+    the rows), and a broadcast join does not shuffle the large side by it.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side

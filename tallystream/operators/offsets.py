@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tallystream.operators.joins import broadcast_if_small
 from tallystream.operators.ordered import with_previous
 
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset")
@@ -104,8 +105,9 @@ def resume_positions(commits: DataFrame, group_id: str) -> DataFrame:
 def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after the resume position of their partition; partitions
     without a position are read in full.  The positions frame has one row per
-    partition, so the join is planned as a broadcast when it is small."""
-    joined = records.join(positions, list(PARTITION_ID), "left")
+    partition; it is broadcast after a size check, so a hot partition's
+    records are never shuffled to one task by this join."""
+    joined = records.join(broadcast_if_small(positions), list(PARTITION_ID), "left")
     return joined.filter(F.col("position").isNull() | (F.col("kafka_offset") >= F.col("position"))).drop("position")
 
 
@@ -115,7 +117,7 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     offsets = records.select(*RECORD_ID).distinct()
     log_end = records.groupBy(*PARTITION_ID).agg((F.max("kafka_offset") + 1).alias("log_end_offset"))
     pending = (
-        offsets.join(latest, list(PARTITION_ID))
+        offsets.join(broadcast_if_small(latest), list(PARTITION_ID))
         .filter(F.col("kafka_offset") >= F.col("committed_offset"))
         .groupBy("group_id", *PARTITION_ID)
         .agg(F.count(F.lit(1)).alias("pending"))

@@ -66,27 +66,25 @@ def _misra_gries_partition(key: str, k: int):
     return summarize
 
 
-def misra_gries(keys: DataFrame, key: str, k: int) -> tuple[DataFrame, DataFrame]:
-    """Merged Misra-Gries summary with ``k`` counters: (summary, total).
+def misra_gries(keys: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
+    """Merged Misra-Gries summary with ``k`` counters: (summary, N).
 
     Each task keeps at most k counters while it reads its rows (in Arrow
     batches); the task summaries are added by key, then the (k+1)-th largest
     sum is subtracted from every counter.  Estimates are never above the true
-    count and below it by at most N/(k+1).  ``total`` is a one-row frame with
-    the exact row count N, computed in the same pass.
+    count and below it by at most N/(k+1).  N, the exact row count, comes
+    from the same pass.  The summed table holds at most (tasks x k) rows and
+    is checkpointed; the cut and N are two aggregated scalars read from it.
     """
     schema = f"{key} string, c bigint"
     parts = keys.select(key).mapInPandas(_misra_gries_partition(key, k), schema)
-    # Bounded by (tasks x k) rows; checkpointed because the total, the cut and
-    # the counters are all read from it.
     summed = parts.groupBy(key).agg(F.sum("c").alias("c")).checkpoint(eager=True)
-    total = summed.filter(F.col(key).isNull()).select(F.col("c").alias("n"))
+    total_row = summed.filter(F.col(key).isNull()).agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n")).first()
     counters = summed.filter(F.col(key).isNotNull())
-    cut = counters.orderBy(F.col("c").desc()).limit(k + 1).agg(
-        F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("cut")
-    )
-    summary = counters.crossJoin(F.broadcast(cut)).select(key, (F.col("c") - F.col("cut")).alias("cnt_est"))
-    return summary.filter(F.col("cnt_est") > 0), total
+    top = counters.orderBy(F.col("c").desc()).limit(k + 1).agg(F.count(F.lit(1)).alias("m"), F.min("c").alias("low")).first()
+    cut = int(top["low"]) if top["m"] > k else 0
+    summary = counters.select(key, (F.col("c") - F.lit(cut)).alias("cnt_est"))
+    return summary.filter(F.col("cnt_est") > 0), int(total_row["n"])
 
 
 def heavy_hitters(keys: DataFrame, key: str, phi: float = 0.01, epsilon: float = 0.001) -> DataFrame:
@@ -97,9 +95,7 @@ def heavy_hitters(keys: DataFrame, key: str, phi: float = 0.01, epsilon: float =
     if not 0 < epsilon < phi <= 1:
         raise ValueError("need 0 < epsilon < phi <= 1")
     k = int(math.ceil(1.0 / epsilon))
-    summary, total = misra_gries(keys, key, k)
-    return (
-        summary.crossJoin(F.broadcast(total))
-        .filter(F.col("cnt_est") >= F.lit(phi - epsilon) * F.col("n"))
-        .select(key, "cnt_est", (F.col("cnt_est") / F.col("n")).alias("share_est"))
+    summary, n = misra_gries(keys, key, k)
+    return summary.filter(F.col("cnt_est") >= F.lit((phi - epsilon) * n)).select(
+        key, "cnt_est", (F.col("cnt_est") / F.lit(float(n) if n else 1.0)).alias("share_est")
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tallystream.operators.joins import broadcast_if_small
+
 
 def batch_watermarks(events: DataFrame, delay_ms: int, batch: str = "batch_start_ms", t: str = "event_ms") -> DataFrame:
     """Watermark of each batch: the largest event time of all earlier batches
@@ -33,7 +35,7 @@ def watermarked_window_counts(
         .checkpoint(eager=True)
     )
     marks = batch_watermarks(per_batch, delay_ms, batch, t)
-    rows = per_batch.join(marks, batch).select(
+    rows = per_batch.join(broadcast_if_small(marks), batch).select(
         "window_start_ms", key, "_n",
         (F.col("watermark_ms").isNotNull() & (F.col("window_start_ms") + F.lit(window_ms) <= F.col("watermark_ms"))).alias("_dropped"),
     )
