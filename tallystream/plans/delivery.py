@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallystream.functions import render
 from tallystream.functions.time import utc_format
 from tallystream.operators import counts
-from tallystream.operators.batching import json_array_batches, single_record_requests
 from tallystream.operators.decode import decode_signals
 from tallystream.plans.common import good_signals, profile, records
 from tallystream.plans.signals import _profile_batch_counts, hotel_signal_counts
@@ -18,6 +17,7 @@ from tallystream.session import work_dir
 from tallystream.sinks import merge
 from tallystream.sinks.action import FileRecorder
 from tallystream.sinks.files import read_partitions, write_partitions
+from tallystream.sinks.routing import json_request_bodies
 from tallystream.sinks.topic import FolderTopicSink, topic_messages
 from tallystream.sources.profiles import DEFAULT_BATCH_JSON, DEFAULT_ROLLUP, JobProfile
 from tallystream.sources.tables import read_table
@@ -49,14 +49,7 @@ def sink_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_bodies(counts_df: DataFrame, p: JobProfile) -> DataFrame:
     """Request bodies of the JSON route: ``batch_start_ms, chunk, n_records, body``."""
-    recs = counts_df.select(
-        "batch_start_ms",
-        "hotel",
-        render.metric_json(F.lit(render.DEFAULT_METRIC), render.key_count_text("hotel", "cnt"), F.lit(p.job_name), "batch_start_ms").alias("body"),
-    )
-    if p.batch_json:
-        return json_array_batches(recs, p.max_messages, group="batch_start_ms", order="hotel")
-    return single_record_requests(recs, group="batch_start_ms", order="hotel")
+    return json_request_bodies(counts_df, p)
 
 
 def collector_json_job(spark: SparkSession, tables_dir: str, profile_name: str = "sandbox") -> DataFrame:

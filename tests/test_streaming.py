@@ -172,3 +172,41 @@ def test_checkpoint_location_is_stable():
     assert checkpoint_location(p, "s3a://b/ck/") == "s3a://b/ck/job-local"
     assert checkpoint_location(JobProfile(profile="p", job_name="job"), "/ck") == "/ck/job"
     assert checkpoint_location(JobProfile(profile="c", job_name="job", checkpoint_enabled=False), "/ck") is None
+
+
+def test_delivery_reports_and_routing(spark, tmp_path):
+    from tallystream.sinks.routing import route_writer
+
+    rows = [_signal("A", 1), _signal("A", 2), _signal("B", 3)]
+    src = str(tmp_path / "in")
+    _write_batches(spark, src, [rows, rows])
+    record_dir = str(tmp_path / "posts")
+    os.makedirs(record_dir)
+
+    def transport(url, body, content_type):
+        # Stands in for the collector: each request is kept in a file, since
+        # the sender runs in executor processes.
+        import uuid
+
+        with open(os.path.join(record_dir, uuid.uuid4().hex), "w") as f:
+            json.dump([url, body], f)
+        return 200
+
+    p = JobProfile(profile="t", job_name="job", batch_seconds=5, collector_endpoint="https://sink.invalid/",
+                   queue_name="q", send_to_kafka=True, max_messages=1)
+    reports = []
+    job = MicroBatchJob(_stream(spark, src), per_batch_count_action(p, route_writer(p, transport), report=reports.append))
+    job.run_to_end(str(tmp_path / "ckpt"))
+    assert [(r.batch_id, r.n_input, r.n_sent, r.error) for r in reports] == [(0, 3, 2, None), (1, 3, 2, None)]
+    posted = [json.load(open(os.path.join(record_dir, f))) for f in os.listdir(record_dir)]
+    assert len(posted) == 4 and all(u == "https://sink.invalid/q?batch=true&rollup=Hour&persist=false&stream=true" for u, _ in posted)
+    assert sorted(len(json.loads(b)) for _, b in posted) == [1, 1, 1, 1]
+
+    def failing(url, body, content_type):
+        return 500
+
+    failed = []
+    bad = MicroBatchJob(_stream(spark, src), per_batch_count_action(p, route_writer(p, failing, retries=0), report=failed.append))
+    with pytest.raises(Exception):
+        bad.run_to_end(str(tmp_path / "ckpt2"))
+    assert failed and failed[0].error is not None
