@@ -237,11 +237,17 @@ def _complete(text: Column) -> Column:
 THRIFT_REASONS = ("null_payload", "not_json", "not_object", "wrong_tag")
 
 
+def _field_col(f: ThriftField) -> str:
+    return f"_tf{f.id}"
+
+
 def classify_thrift(df: DataFrame, fields: tuple[ThriftField, ...], payload: str = "payload") -> DataFrame:
-    """Add ``reason``, ``field_id`` and a ``_fields`` map for each payload.
+    """Add ``reason``, ``field_id`` and one tagged-value column per field.
 
     ``reason`` is null for a good payload; ``field_id`` names the smallest
-    known field whose tag or value is wrong.
+    known field whose tag or value is wrong.  Each field's tagged value is
+    extracted once, in its own projection, and the checks and typed values
+    read that column.
     """
     raw = F.col(payload)
     text = raw.cast("string")
@@ -250,24 +256,32 @@ def classify_thrift(df: DataFrame, fields: tuple[ThriftField, ...], payload: str
     d1 = df.select(*kept, computed_once(parsed).alias("_v"))
     d2 = d1.select(*kept, "_v", computed_once(_as_map(F.col("_v"))).alias("_fields"))
     m = F.col("_fields")
-    bad_ids = [F.when(~field_ok(m, f), F.lit(f.id)) for f in sorted(fields, key=lambda f: f.id)]
+    present = [F.try_element_at(m, F.lit(str(f.id))).isNotNull().alias(f"_tp{f.id}") for f in fields]
+    values = [computed_once(_tagged(m, f)[1]).alias(_field_col(f)) for f in fields]
+    d3 = d2.select(*kept, "_v", "_fields", *present, *values)
+    bad_ids = []
+    for f in sorted(fields, key=lambda f: f.id):
+        v = F.col(_field_col(f))
+        ok = ~F.col(f"_tp{f.id}") | F.coalesce(v.isNotNull() & value_ok(v, f.type), F.lit(False))
+        bad_ids.append(F.when(~ok, F.lit(f.id)))
     first_bad = F.coalesce(*bad_ids) if bad_ids else F.lit(None).cast("int")
-    d3 = d2.select(*kept, "_v", "_fields", computed_once(F.when(m.isNotNull(), first_bad)).cast("int").alias("_bad"))
+    d4 = d3.select(*d3.columns, F.when(m.isNotNull(), first_bad).cast("int").alias("_bad"))
     reason = (
         F.when(raw.isNull(), "null_payload")
         .when(F.col("_v").isNull(), "not_json")
         .when(m.isNull(), "not_object")
         .when(F.col("_bad").isNotNull(), "wrong_tag")
     )
-    return d3.select(*kept, "_fields", reason.alias("reason"), F.when(reason == "wrong_tag", F.col("_bad")).alias("field_id"))
+    return d4.select(
+        *kept, *[_field_col(f) for f in fields], reason.alias("reason"),
+        F.when(reason == "wrong_tag", F.col("_bad")).alias("field_id"),
+    )
 
 
 def decoded_columns(fields: tuple[ThriftField, ...]) -> list[Column]:
-    m = F.col("_fields")
-    return [field_value(m, f).alias(f.name) for f in fields]
+    return [typed_value(F.col(_field_col(f)), f.type).alias(f.name) for f in fields]
 
 
 def json_body(fields: tuple[ThriftField, ...]) -> Column:
     """A JSON object of the present fields under their names; absent ones omitted."""
-    m = F.col("_fields")
-    return F.to_json(F.struct(*[field_json(m, f).alias(f.name) for f in fields]))
+    return F.to_json(F.struct(*[json_value(F.col(_field_col(f)), f.type).alias(f.name) for f in fields]))
