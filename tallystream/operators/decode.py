@@ -103,3 +103,25 @@ def bad_reason_counts(classified: DataFrame, by: tuple[str, ...]) -> DataFrame:
         .groupBy(*by, "reason")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def write_decoded_and_quarantined(
+    records: DataFrame,
+    good_path: str,
+    quarantine_path: str,
+    *,
+    mode: str = "append",
+    keep: tuple[str, ...] = RECORD_COLUMNS,
+) -> None:
+    """Decode once and write good signals and quarantined records to their own
+    tables.  The classification is checkpointed, so both writes read it
+    instead of parsing the payloads twice; a bad payload never stops the job."""
+    from tallystream.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(records.sparkSession)
+    cols = [c for c in (*keep, "msg_value") if c in records.columns]
+    classified = classify_signals(records.select(*cols)).checkpoint(eager=True)
+    classified.filter(F.col("reason").isNull()).select(
+        *[c for c in keep if c in records.columns], *SIGNAL_FIELDS
+    ).write.mode(mode).parquet(good_path)
+    classified.filter(F.col("reason").isNotNull()).select(*cols, "reason").write.mode(mode).parquet(quarantine_path)

@@ -210,3 +210,30 @@ def test_delivery_reports_and_routing(spark, tmp_path):
     with pytest.raises(Exception):
         bad.run_to_end(str(tmp_path / "ckpt2"))
     assert failed and failed[0].error is not None
+
+
+def test_live_job_publishes_lines_to_its_topic(spark, tmp_path):
+    from tallystream.sinks.topic import FolderTopicSink
+    from tallystream.streaming.jobs import topic_writer
+
+    rows = [_signal("A", 1), _signal("A", 2), _signal("B", 3)]
+    src = str(tmp_path / "in")
+    _write_batches(spark, src, [rows])
+    sink = FolderTopicSink(str(tmp_path / "topics"))
+    p = JobProfile(profile="t", job_name="job", batch_seconds=5, output_topic="counts")
+    MicroBatchJob(_stream(spark, src), per_batch_count_action(p, topic_writer(sink, p.output_topic))).run_to_end(str(tmp_path / "ck"))
+    got = sorted((r["topic"], r["key"], bytes(r["value"]).decode()) for r in sink.read(spark, "counts").collect())
+    assert got == [("counts", None, "JobName=job, Metric=messageCount, Count=A,2"), ("counts", None, "JobName=job, Metric=messageCount, Count=B,1")]
+    with pytest.raises(ValueError):
+        topic_writer(sink, None)
+
+
+def test_quarantine_written_beside_good_rows(spark, tmp_path):
+    from tallystream.operators.decode import write_decoded_and_quarantined
+
+    rows = [_signal("A", 1), ("t", 0, 2, _signal("A", 1)[3], None, bytearray(b"{}")), ("t", 0, 3, _signal("A", 1)[3], None, None)]
+    df = spark.createDataFrame(rows, RAW_SCHEMA)
+    write_decoded_and_quarantined(df, str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert [r["hotel"] for r in spark.read.parquet(str(tmp_path / "good")).collect()] == ["A"]
+    assert sorted((r["kafka_offset"], r["reason"]) for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == [
+        (2, "no_data_array"), (3, "null_value")]
