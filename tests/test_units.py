@@ -109,3 +109,43 @@ def test_rebalance_changes_no_rows(spark, sf001):
     out = rebalance_messages(spark, sf001, num_partitions=5)
     assert out.rdd.getNumPartitions() == 5
     assert out.exceptAll(raw).count() == 0 and raw.exceptAll(out).count() == 0
+
+
+def test_sliding_windows_of_one_file(spark):
+    import datetime as dt
+
+    from tallystream.operators.counts import sliding_counts
+
+    rows = [("a", dt.datetime(2024, 1, 1, 0, 0, 5)), ("a", dt.datetime(2024, 1, 1, 0, 0, 15))]
+    df = spark.createDataFrame(rows, "hotel string, kafka_ts timestamp")
+    got = sorted((r["window_start_ms"], r["cnt"]) for r in sliding_counts(df, 60, 10).collect())
+    base = 1704067200000
+    assert got == [(base + s * 1000, c) for s, c in [(-50, 1), (-40, 2), (-30, 2), (-20, 2), (-10, 2), (0, 2), (10, 1)]]
+
+
+@pytest.mark.parametrize(
+    "send,save,route,params",
+    [
+        (False, False, False, None),
+        (True, False, True, "batch=true&rollup=Hour&persist=false&stream=true"),
+        (False, True, True, "batch=true&rollup=Hour&persist=true&stream=false"),
+        (True, True, True, "batch=true&rollup=Hour&persist=true&stream=true"),
+    ],
+)
+def test_routing_flags(send, save, route, params):
+    from tallystream.sources.profiles import JobProfile
+
+    p = JobProfile(profile="p", job_name="j", send_to_kafka=send, save_to_store=save,
+                   collector_endpoint="https://sink.invalid/", queue_name="q")
+    assert p.routes_to_collector is route
+    if route:
+        assert p.request_params() == params and p.collector_url() == "https://sink.invalid/q"
+
+
+def test_spread_only_small_inputs(spark):
+    from tallystream.sources.topics import spread_small_input
+
+    many = spark.range(1000).repartition(64)
+    assert spread_small_input(many, 8).rdd.getNumPartitions() == 64
+    one = spark.range(1000).coalesce(1).selectExpr("'t' AS topic", "0 AS kafka_partition", "id AS kafka_offset")
+    assert spread_small_input(one, 8).rdd.getNumPartitions() == 8
