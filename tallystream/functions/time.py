@@ -8,7 +8,8 @@ MS_PER_DAY = 86_400_000
 
 
 def floor_ms(ts: Column | str, seconds: int) -> Column:
-    """Start of the ``seconds``-long interval holding ``ts``, in epoch ms.
+    """Start of the ``seconds``-long interval holding ``ts``, in epoch ms
+    (time-zone independent).
 
     Intervals are aligned to the epoch and floored, so times before 1970 fall
     into the interval that starts at or before them.
@@ -16,9 +17,9 @@ def floor_ms(ts: Column | str, seconds: int) -> Column:
     if seconds <= 0:
         raise ValueError("interval length must be positive")
     col = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.unix_micros(col)
-    width = F.lit(int(seconds) * 1_000_000)
-    return ((micros - F.pmod(micros, width)) / 1000).cast("bigint")
+    # unix_millis floors to the millisecond; all arithmetic stays in integers.
+    ms = F.unix_millis(col)
+    return ms - F.pmod(ms, F.lit(int(seconds) * 1000))
 
 
 def floor_ms_of_ms(ms: Column, seconds: int) -> Column:

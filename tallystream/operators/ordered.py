@@ -35,7 +35,7 @@ def with_previous(
     """
     parts = list(partition_by)
     fields = [order, *carry]
-    b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint"))
+    b = df.withColumn("_bucket", F.expr(f"floor({order} / {int(bucket_width)})").cast("bigint"))
     within = Window.partitionBy(*parts, "_bucket").orderBy(order)
     lagged = b.select("*", *[F.lag(f).over(within).alias("_lag_" + f) for f in fields])
     if drop_repeats:
