@@ -37,23 +37,27 @@ def sessions_by_gap(
     if gap_ms <= 0:
         raise ValueError("gap must be positive")
     width = bucket_ms or max(gap_ms * 6, 3_600_000)
+    attrs = [attr] if attr else []
     ev = events.withColumn("_b", F.floor(F.col(t) / F.lit(width)).cast("bigint"))
 
-    # 1. local session start of every event, inside its (key, bucket)
+    # 1. local session start of every event, inside its (key, bucket), and
+    # one row per local session (and attr value): the rows stay clustered by
+    # (key, bucket), so this aggregation adds no shuffle and all later steps
+    # work on local sessions instead of events
     w_local = Window.partitionBy(key, "_b").orderBy(t)
     prev_t = F.lag(t).over(w_local)
     flagged = ev.withColumn("_new", prev_t.isNull() | (F.col(t) - prev_t >= F.lit(gap_ms)))
     w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = flagged.withColumn("_ls", F.max(F.when(F.col("_new"), F.col(t))).over(w_run))
-    # Both the bucket summary and the final aggregation read these rows; a
-    # reliable checkpoint of the few projected columns replaces a second
-    # decode of the input.
-    local = local.select(key, t, "_b", "_ls", *([attr] if attr else [])).checkpoint(eager=True)
+    local = local.groupBy(key, "_b", "_ls", *attrs).agg(F.max(t).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    # Both the bucket summary and the final aggregation read the local
+    # sessions; a reliable checkpoint of them (far fewer rows than events)
+    # replaces a second decode of the input and cuts the lineage.
+    local = local.checkpoint(eager=True)
 
-    # 2. link buckets: one summary row per non-empty (key, bucket); the rows
-    # are already clustered by (key, bucket), so this aggregation adds no shuffle
+    # 2. link buckets: one summary row per non-empty (key, bucket)
     per_bucket = local.groupBy(key, "_b").agg(
-        F.min("_ls").alias("_first_ls"), F.max("_ls").alias("_last_ls"), F.max(t).alias("_last_t")
+        F.min("_ls").alias("_first_ls"), F.max("_ls").alias("_last_ls"), F.max("_last").alias("_last_t")
     )
     w_b = Window.partitionBy(key).orderBy("_b")
     conn = F.coalesce(F.col("_first_ls") - F.lag("_last_t").over(w_b) < F.lit(gap_ms), F.lit(False))
@@ -65,19 +69,19 @@ def sessions_by_gap(
         "_g_first", F.when(F.col("_conn"), F.lag("_g_last").over(w_b)).otherwise(F.col("_first_ls"))
     ).select(key, "_b", "_first_ls", "_g_first")
 
-    # 3. global session start of every event, then one aggregation per session
-    mapped = local.join(linked, [key, "_b"]).select(
-        key, t, *([attr] if attr else []),
-        F.when(F.col("_ls") == F.col("_first_ls"), F.col("_g_first")).otherwise(F.col("_ls")).alias("session_start_ms"),
+    # 3. global start of every local session, then one aggregation per
+    # session; both aggregations share one shuffle by (key, session start)
+    start = F.when(F.col("_ls") == F.col("_first_ls"), F.col("_g_first")).otherwise(F.col("_ls"))
+    mapped = (
+        local.join(linked, [key, "_b"])
+        .select(key, start.alias("session_start_ms"), *attrs, "_last", "_n")
+        .repartition(key, "session_start_ms")
     )
-    if attr is None:
-        sessions = mapped.groupBy(key, "session_start_ms").agg(
-            (F.max(t) + F.lit(gap_ms)).alias("session_end_ms"), F.count(F.lit(1)).alias("n_events")
-        )
-        return sessions
-    per_attr = mapped.groupBy(key, "session_start_ms", attr).agg(F.max(t).alias("_last"), F.count(F.lit(1)).alias("_n"))
-    return per_attr.groupBy(key, "session_start_ms").agg(
+    if attr is not None:
+        mapped = mapped.groupBy(key, "session_start_ms", attr).agg(F.max("_last").alias("_last"), F.sum("_n").alias("_n"))
+    sessions = mapped.groupBy(key, "session_start_ms").agg(
         (F.max("_last") + F.lit(gap_ms)).alias("session_end_ms"),
         F.sum("_n").cast("bigint").alias("n_events"),
-        F.count(attr).alias(f"n_{attr}s"),
+        *([F.count(attr).alias(f"n_{attr}s")] if attr else []),
     )
+    return sessions
