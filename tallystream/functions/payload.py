@@ -2,7 +2,7 @@
 
 A payload is UTF-8 JSON: an object whose member ``data`` holds the fields,
 either as an array read by position or as a record read by field name.  The
-reference layout is ``{"data": [event_type, hotel, guid, time_ms]}`` with every
+standard layout is ``{"data": [event_type, hotel, guid, time_ms]}`` with every
 element a JSON string.
 
 Decoding stays inside the JVM: ``try_parse_json`` builds a variant, and typed

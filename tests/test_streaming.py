@@ -46,7 +46,7 @@ def _stream(spark, folder):
 
 
 def test_three_identical_batches_count_two_each(spark, tmp_path):
-    """The reference fixture: Hotel1..Hotel16 twice, in three identical batches."""
+    """A small fixture: Hotel1..Hotel16 twice, in three identical batches."""
     rows = [_signal(f"Hotel{i}", n) for n, i in enumerate(list(range(1, 17)) * 2)]
     src = str(tmp_path / "in")
     _write_batches(spark, src, [rows, rows, rows])

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tallystream.plans import thrift as T
-from tests import thrift_reference as R
+from tests import thrift_plain as R
 from tests.support import data_dir
 
 
@@ -18,7 +18,7 @@ def _expected(folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_bad_payloads_match_reference(spark, folder):
+def test_bad_payloads_match_plain_decoder(spark, folder):
     exp = collections.Counter((t, p, o, c[0], c[1]) for t, p, o, _, c in _expected(folder) if c[0] != "good")
     got = collections.Counter(tuple(r) for r in T.thrift_bad_payloads(spark, data_dir(folder)).collect())
     assert got == exp
@@ -39,7 +39,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decoded_columns_match_reference(spark, folder):
+def test_decoded_columns_match_plain_decoder(spark, folder):
     names = [f[1] for f in R.FIELDS]
     exp = collections.Counter()
     for t, p, o, _, c in _expected(folder):
@@ -55,7 +55,7 @@ def test_decoded_columns_match_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_transcoded_bodies_parse_to_reference(spark, folder):
+def test_transcoded_bodies_match_plain_decoder(spark, folder):
     exp = collections.Counter()
     for t, p, o, _, c in _expected(folder):
         if c[0] == "good":
