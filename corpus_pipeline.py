@@ -34,7 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut strings of 400 bytes and more that occur elsewhere; drop documents of which nothing is left."""
-    cut = remove_repeated_bytes(docs).where("size(spans) > 0").select("doc_id", F.decode(F.col("kept"), F.lit("UTF-8")).alias("rest"))
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))  # a cut may split a character
+    cut = remove_repeated_bytes(docs).where("size(spans) > 0").select("doc_id", whole.alias("rest"))
     joined = docs.join(cut, "doc_id", "left").where("rest is null or trim(rest) <> ''")
     text = F.coalesce("rest", "text")
     return joined.withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}).select(docs.columns)
