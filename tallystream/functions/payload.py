@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tallystream.functions.evaluation import computed_once
+from tallystream.functions.strict_json import allow_repeated_members, strict_json
 
 # Signal payload layout: member "data" is an array of strings; positions 0..3 are
 # the event type, the hotel name (the counted key), the guest guid and the event
@@ -52,7 +53,6 @@ STRUCT_SIGNAL_SCHEMA = StructType(
 
 REASONS = ("null_value", "invalid_utf8", "not_json", "no_data_array", "too_short", "not_a_string")
 
-_JSON_SPACE = " \t\r\n"
 _VARIANT = "_payload_variant"
 _CONTAINER = "_payload_container"
 
@@ -86,21 +86,6 @@ class PayloadLayout:
         return len(self.element_types) if self.is_array else len(self.members)
 
 
-def _json_text_complete(text: Column) -> Column:
-    """False when a JSON object or array is followed by extra text.
-
-    ``try_parse_json`` reads one value and ignores what follows it; a strict
-    reader rejects ``{"data": [...]} junk``, and so do we.
-    """
-    head = F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1)
-    tail = F.substring(F.rtrim(text, F.lit(_JSON_SPACE)), -1, 1)
-    return (
-        F.when(head == "{", tail == "}")
-        .when(head == "[", tail == "]")
-        .otherwise(F.lit(True))
-    )
-
-
 def _typed_element(element: Column, dtype: DataType) -> tuple[Column, Column]:
     """(value, has_type): the element cast to ``dtype`` when it has that JSON type."""
     if isinstance(dtype, StringType):
@@ -126,6 +111,7 @@ def classify_payloads(
     missing, null or of another JSON type gives null.  The element at
     ``key_position`` is required: without it the row gets a reason.
     """
+    allow_repeated_members(df.sparkSession)
     layout = PayloadLayout.from_schema(schema, len(field_names))
     if layout.n_positions < len(field_names):
         raise ValueError("more field names than the payload layout has fields")
@@ -136,7 +122,7 @@ def classify_payloads(
     # Stage 1: parse once.  Later projections refer to the variant column, and
     # Catalyst does not inline a non-trivial expression into several uses.
     text = raw.cast("string")
-    parsed = F.when(F.is_valid_utf8(raw), F.when(_json_text_complete(text), F.try_parse_json(text)))
+    parsed = F.when(F.is_valid_utf8(raw), strict_json(text))
     df1 = df.select(*kept, computed_once(parsed).alias(_VARIANT))
     v = F.col(_VARIANT)
     if layout.is_array:

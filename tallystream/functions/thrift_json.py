@@ -19,8 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallystream.functions.evaluation import computed_once
+from tallystream.functions.strict_json import allow_repeated_members, strict_json
 
-_JSON_SPACE = " \t\r\n"
 
 
 @dataclass(frozen=True)
@@ -228,12 +228,6 @@ def field_json(fields_map: Column, f: ThriftField) -> Column:
     return json_value(value, f.type)
 
 
-def _complete(text: Column) -> Column:
-    head = F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1)
-    tail = F.substring(F.rtrim(text, F.lit(_JSON_SPACE)), -1, 1)
-    return F.when(head == "{", tail == "}").when(head == "[", tail == "]").otherwise(F.lit(True))
-
-
 THRIFT_REASONS = ("null_payload", "not_json", "not_object", "wrong_tag")
 
 
@@ -249,9 +243,10 @@ def classify_thrift(df: DataFrame, fields: tuple[ThriftField, ...], payload: str
     extracted once, in its own projection, and the checks and typed values
     read that column.
     """
+    allow_repeated_members(df.sparkSession)
     raw = F.col(payload)
     text = raw.cast("string")
-    parsed = F.when(F.is_valid_utf8(raw), F.when(_complete(text), F.try_parse_json(text)))
+    parsed = F.when(F.is_valid_utf8(raw), strict_json(text))
     kept = list(df.columns)
     d1 = df.select(*kept, computed_once(parsed).alias("_v"))
     d2 = d1.select(*kept, "_v", computed_once(_as_map(F.col("_v"))).alias("_fields"))

@@ -41,8 +41,11 @@ def event_millis(time_text: Column | str) -> Column:
     return F.when(ok, t.cast("bigint"))
 
 
-def utc_format(ts: Column | str, fmt: str) -> Column:
-    """Format a timestamp as UTC wall time, whatever the session time zone."""
+def utc_digits(ts: Column | str, digits: int) -> Column:
+    """UTC wall time as the first ``digits`` of yyyyMMddHHmmss, whatever the session time zone.
+
+    Seconds are added to a zone-free epoch, so no local clock change can shift an hour.
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), col.cast("timestamp_ntz"))
-    return F.date_format(utc_wall, fmt)
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(col))
+    return F.substring(F.translate(wall.cast("string"), "-: ", ""), 1, digits)

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tallystream.operators.joins import broadcast_if_small
 from tallystream.operators.ordered import with_previous
 
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset")
 PARTITION_ID = ("topic", "kafka_partition")
 
 
-def dedup_records(records: DataFrame, *, redelivery_horizon: str | None = None, ts: str = "kafka_ts") -> DataFrame:
+def dedup_records(records: DataFrame, *, redelivery_horizon: str | None = None) -> DataFrame:
     """Keep each record (topic, partition, offset) once.
 
     Copies of a record are identical, so any one may be kept.  On a stream,
     ``redelivery_horizon`` (for example ``"1 hour"``) bounds how long a record
-    id is remembered: state older than the watermark is dropped.
+    id is remembered after it was read. The clock is the time of reading, not
+    the broker's, so records of a partition that lags behind are never late.
     """
     if records.isStreaming:
         if not redelivery_horizon:
             raise ValueError("a streaming de-duplication needs redelivery_horizon")
-        return records.withWatermark(ts, redelivery_horizon).dropDuplicatesWithinWatermark(list(RECORD_ID))
+        arrived = records.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", redelivery_horizon)
+        return arrived.dropDuplicatesWithinWatermark(list(RECORD_ID)).drop("_arrived")
     return records.dropDuplicates(list(RECORD_ID))
 
 
@@ -104,10 +105,8 @@ def resume_positions(commits: DataFrame, group_id: str) -> DataFrame:
 
 def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after the resume position of their partition; partitions
-    without a position are read in full.  The positions frame has one row per
-    partition; it is broadcast after a size check, so a hot partition's
-    records are never shuffled to one task by this join."""
-    joined = records.join(broadcast_if_small(positions), list(PARTITION_ID), "left")
+    without a position are read in full."""
+    joined = records.join(positions, list(PARTITION_ID), "left")
     return joined.filter(F.col("position").isNull() | (F.col("kafka_offset") >= F.col("position"))).drop("position")
 
 
@@ -117,7 +116,7 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     offsets = records.select(*RECORD_ID).distinct()
     log_end = records.groupBy(*PARTITION_ID).agg((F.max("kafka_offset") + 1).alias("log_end_offset"))
     pending = (
-        offsets.join(broadcast_if_small(latest), list(PARTITION_ID))
+        offsets.join(latest, list(PARTITION_ID))
         .filter(F.col("kafka_offset") >= F.col("committed_offset"))
         .groupBy("group_id", *PARTITION_ID)
         .agg(F.count(F.lit(1)).alias("pending"))

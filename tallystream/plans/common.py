@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystream.operators.decode import decode_signals
 from tallystream.sources.profiles import JobProfile, load_profile
 from tallystream.sources.tables import read_table
-from tallystream.sources.topics import read_signal_topics, spread_small_input
+from tallystream.sources.topics import read_signal_topics, rebalance
 
 
-def records(spark: SparkSession, tables_dir: str, topics: str | None = None, *, spread: bool = True) -> DataFrame:
-    """Raw signal records, optionally of some topics only."""
+def records(spark: SparkSession, tables_dir: str, topics: str | None = None, *, num_partitions: int | None = None) -> DataFrame:
+    """Raw signal records, optionally of some topics only, spread over ``num_partitions`` if given."""
     raw = read_table(spark, tables_dir, "signal_messages")
     if topics is not None:
         raw = read_signal_topics(raw, topics)
-    return spread_small_input(raw) if spread else raw
+    return rebalance(raw, num_partitions) if num_partitions else raw
 
 
 def good_signals(spark: SparkSession, tables_dir: str, topics: str | None = None) -> DataFrame:

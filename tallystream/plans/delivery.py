@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallystream.functions import render
-from tallystream.functions.time import utc_format
+from tallystream.functions.time import utc_digits
 from tallystream.operators import counts
 from tallystream.operators.decode import decode_signals
 from tallystream.plans.common import good_signals, profile, records
@@ -141,19 +141,20 @@ def partition_action_lines(spark: SparkSession, tables_dir: str, profile_name: s
     return spark.read.schema("batch_start_ms bigint, line string").json(path)
 
 
-ROLLUP_FORMATS = {"Minute": "yyyyMMddHHmm", "Hour": "yyyyMMddHH"}
+#: Digits of yyyyMMddHHmm in a bucket's name.
+ROLLUP_DIGITS = {"Minute": 12, "Hour": 10}
 
 
 def rollup_archive_job(spark: SparkSession, tables_dir: str, profile_name: str = "prod", batch_id: int = 0) -> DataFrame:
     """Archive metric records by batch id and rollup bucket, then read them back.
 
-    Written twice, to show that a replayed batch replaces its partitions.
+    The first bucket is written once more, as after a retry: it replaces its partition.
     """
     p = profile(spark, tables_dir, profile_name)
     schema = "hotel string, metric string, data string, jobName string, epochMs bigint, batch_start_ms bigint, batch_id bigint, bucket string"
     if not p.save_to_store:
         return spark.createDataFrame([], schema).select("bucket", "batch_start_ms", "hotel", "metric", "data", "jobName", "epochMs")
-    fmt = ROLLUP_FORMATS.get(p.rollup or "Hour", ROLLUP_FORMATS["Hour"])
+    digits = ROLLUP_DIGITS.get(p.rollup or "Hour", ROLLUP_DIGITS["Hour"])
     c = _profile_batch_counts(spark, tables_dir, p)
     recs = c.select(
         "hotel",
@@ -163,26 +164,34 @@ def rollup_archive_job(spark: SparkSession, tables_dir: str, profile_name: str =
         F.col("batch_start_ms").alias("epochMs"),
         "batch_start_ms",
         F.lit(batch_id).cast("bigint").alias("batch_id"),
-        utc_format(F.timestamp_millis("batch_start_ms"), fmt).alias("bucket"),
+        utc_digits(F.timestamp_millis("batch_start_ms"), digits).alias("bucket"),
     ).checkpoint(eager=True)
     path = work_dir(spark, "rollup-archive")
-    write_partitions(recs, path, ["batch_id", "bucket"])
-    write_partitions(recs, path, ["batch_id", "bucket"])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_partitions(recs, path, ["batch_id", "bucket"], num_partitions=tasks)
+    first = recs.agg(F.min("bucket")).first()[0]
+    write_partitions(recs.where(F.col("bucket") == F.lit(first)), path, ["batch_id", "bucket"])
     back = read_partitions(spark, path, schema)
     return back.select("bucket", "batch_start_ms", "hotel", "metric", "data", "jobName", "epochMs")
 
 
 def raw_signal_archive(spark: SparkSession, tables_dir: str, batch_id: int = 0) -> DataFrame:
-    """Archive decoded signals by batch id and arrival hour, replay once, read back."""
-    good = decode_signals(records(spark, tables_dir), on_error="drop")
-    rows = good.select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        utc_format("kafka_ts", "yyyyMMddHH").alias("bucket"),
-        "topic", "kafka_partition", "kafka_offset", "event_type", "hotel", "guid", "time_ms",
-    ).checkpoint(eager=True)
+    """Archive decoded signals by batch id and arrival hour, replay the first hour, read back."""
+    raw = records(spark, tables_dir)
+
+    def archived(some: DataFrame) -> DataFrame:
+        return decode_signals(some, on_error="drop").select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            utc_digits("kafka_ts", 10).alias("bucket"),
+            "topic", "kafka_partition", "kafka_offset", "event_type", "hotel", "guid", "time_ms",
+        )
+
     path = work_dir(spark, "raw-archive")
-    write_partitions(rows, path, ["batch_id", "bucket"])
-    write_partitions(rows, path, ["batch_id", "bucket"])
+    write_partitions(archived(raw), path, ["batch_id", "bucket"])
+    first = raw.agg(F.floor(F.unix_seconds(F.min("kafka_ts")) / 3600)).first()[0]
+    if first is not None:
+        hour = (F.col("kafka_ts") >= F.timestamp_seconds(F.lit(first * 3600))) & (F.col("kafka_ts") < F.timestamp_seconds(F.lit((first + 1) * 3600)))
+        write_partitions(archived(raw.where(hour)), path, ["batch_id", "bucket"])
     schema = "topic string, kafka_partition int, kafka_offset bigint, event_type string, hotel string, guid string, time_ms string, batch_id bigint, bucket string"
     back = read_partitions(spark, path, schema)
     return back.select("bucket", "topic", "kafka_partition", "kafka_offset", "event_type", "hotel", "guid", "time_ms")

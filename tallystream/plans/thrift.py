@@ -26,7 +26,6 @@ from tallystream.functions.thrift_json import (
 from tallystream.operators import counts
 from tallystream.session import work_dir
 from tallystream.sources.tables import read_table
-from tallystream.sources.topics import spread_small_input
 
 # Field ids, names and types of a Thrift signal record.
 SIGNAL_FIELDS = (
@@ -53,7 +52,7 @@ ID_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "kafka_ts")
 
 
 def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spread_small_input(read_table(spark, tables_dir, "thrift_messages"))
+    raw = read_table(spark, tables_dir, "thrift_messages")
     return classify_thrift(raw.select(*ID_COLUMNS, "payload"), SIGNAL_FIELDS)
 
 

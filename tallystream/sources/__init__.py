@@ -7,7 +7,6 @@ from tallystream.sources.topics import (
     parse_topic_list,
     read_signal_topics,
     rebalance,
-    spread_small_input,
     union_all,
 )
 from tallystream.sources.profiles import JobProfile, load_profile
@@ -24,6 +23,5 @@ __all__ = [
     "read_signal_topics",
     "read_table",
     "rebalance",
-    "spread_small_input",
     "union_all",
 ]

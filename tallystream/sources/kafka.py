@@ -40,7 +40,6 @@ def kafka_source_options(
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(parse_topic_list(topics)),
-        "failOnDataLoss": "false",
     }
     if group_prefix:
         opts["groupIdPrefix"] = group_prefix

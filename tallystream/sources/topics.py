@@ -63,23 +63,6 @@ def rebalance(records: DataFrame, num_partitions: int) -> DataFrame:
     return records.repartition(num_partitions, *RECORD_ID)
 
 
-def spread_small_input(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Rebalance only when the scan yields fewer partitions than there are cores.
-
-    The counterpart of a bus reader's ``minPartitions``: a large input already
-    arrives in many splits and is left alone, so no full-payload shuffle is
-    added at scale.  A batch input that is a single small file is spread so
-    that decoding runs on every core.
-    """
-    if records.isStreaming:
-        return records
-    spark = records.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
-        return records
-    return rebalance(records, target)
-
-
 def message_values(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Drop the record key: keep the payload as ``value`` plus chosen columns."""
     keep = list(keep)

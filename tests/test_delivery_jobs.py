@@ -32,7 +32,7 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
 
 
 def test_rollup_archive_matches_reference_sql(spark):
-    d = data_dir("sf0.001")
+    d = data_dir("sf0.01")
     assert assert_same_rows(D.rollup_archive_job(spark, d), duck(d), Q.ROLLUP_ARCHIVE_JOB) > 0
 
 

@@ -140,12 +140,3 @@ def test_routing_flags(send, save, route, params):
     assert p.routes_to_collector is route
     if route:
         assert p.request_params() == params and p.collector_url() == "https://sink.invalid/q"
-
-
-def test_spread_only_small_inputs(spark):
-    from tallystream.sources.topics import spread_small_input
-
-    many = spark.range(1000).repartition(64)
-    assert spread_small_input(many, 8).rdd.getNumPartitions() == 64
-    one = spark.range(1000).coalesce(1).selectExpr("'t' AS topic", "0 AS kafka_partition", "id AS kafka_offset")
-    assert spread_small_input(one, 8).rdd.getNumPartitions() == 8
