@@ -24,9 +24,9 @@ from tokenizers import Tokenizer
 from tallystream.sources.tables import read_table
 
 #: Chunks that a worker remembers; beyond that it starts anew, with the same results.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: One cut in so many is left out by the rolling hash.
-SKIP_ONE_IN = 8
+SKIP_ONE_IN = 64
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _WEIGHTS = np.array([1, 31, 961, 29791], dtype=np.uint32)
 
@@ -39,7 +39,9 @@ class ChunkEncoder:
             settings = json.load(file)
         settings["truncation"] = settings["padding"] = None
         self.tokenizer = Tokenizer.from_str(json.dumps(settings))
-        self.ids: dict[bytes, list[int]] = {}
+        special = [t for t in settings.get("added_tokens", []) if t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"])]
+        self.mark = (special[-1]["content"], special[-1]["id"]) if special else None
+        self.ids: dict[bytes, bytes] = {}
         self.safe: dict[int, bool] = {}
 
     def plain(self, texts: list[str]) -> list[list[int]]:
@@ -54,34 +56,60 @@ class ChunkEncoder:
         before, behind, both = self.plain([x.decode(errors="ignore") for x in (left[0] if left else b"", right, (left[0] if left else b"") + right)])
         return before + behind == both
 
-    def cuts(self, data: bytes) -> list[int]:
-        """Where chunks begin, from 0, and the end of the data."""
+    def apart(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each chunk. Many are encoded at once, with a special token between them, which separates like the ends of a text."""
+        if self.mark is None:
+            return [np.array(i, dtype="<u4").tobytes() for i in self.plain(chunks)]
+        text, number = self.mark
+        out: list[bytes] = []
+        for at in range(0, len(chunks), 256):
+            some = chunks[at : at + 256]
+            ids = np.array(self.plain([text.join(some)])[0], dtype="<u4")
+            ends = np.append(np.flatnonzero(ids == number), len(ids))
+            if len(ends) != len(some):  # a chunk holds the special token itself
+                out += [np.array(i, dtype="<u4").tobytes() for i in self.plain(some)]
+                continue
+            data, start = ids.tobytes(), 0
+            for end in (4 * ends).tolist():
+                out.append(data[start:end])
+                start = end + 4
+        return out
+
+    def cuts(self, data: bytes) -> np.ndarray:
+        """Places where a chunk may begin, in order."""
         array = np.frombuffer(data, dtype=np.uint8)
         space = _SPACE[array]
         starts = np.flatnonzero(space[4:] & ~space[3:-1]) + 4
-        rolled = sum(array[starts - 1 - i] * w for i, w in enumerate(_WEIGHTS)) if len(starts) else starts
-        starts = starts[(rolled * np.uint32(2654435761) >> np.uint32(16)) % SKIP_ONE_IN != 0] if len(starts) else starts
+        if not len(starts):
+            return starts
+        rolled = sum(array[starts - 1 - i] * w for i, w in enumerate(_WEIGHTS))
+        starts = starts[(rolled * np.uint32(2654435761) >> np.uint32(16)) % SKIP_ONE_IN != 0]
         words = np.append(np.flatnonzero(~space), len(data) - 1)
         nexts = words[np.minimum(np.searchsorted(words, starts), len(words) - 1)]
         kinds = (array[starts - 1].astype(np.int64) << 16) | (array[starts].astype(np.int64) << 8) | array[nexts]
-        distinct, first, which = np.unique(kinds, return_index=True, return_inverse=True)
-        for kind, at in zip(distinct.tolist(), first.tolist(), strict=True):
+        safe = np.ones(len(starts), dtype=bool)
+        for kind, at in zip(*(x.tolist() for x in np.unique(kinds, return_index=True)), strict=True):
             if kind not in self.safe:
                 self.safe[kind] = self._agrees(data, int(starts[at]))
-        safe = np.array([self.safe[k] for k in distinct.tolist()], dtype=bool)
-        return [0, *(starts[safe[which]] if len(starts) else starts).tolist(), len(data)]
+            if not self.safe[kind]:
+                safe &= kinds != kind
+        return starts[safe]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
-        chunked = []
-        for text in texts:
-            data = text.encode()
-            at = self.cuts(data) if len(data) > 4 else [0, len(data)]
-            chunked.append([data[a:b] for a, b in zip(at, at[1:], strict=False)])
-        new = list({c for chunks in chunked for c in chunks if c not in self.ids})
-        self.ids.update(zip(new, self.plain([c.decode() for c in new]), strict=True))
-        return [[i for c in chunks for i in self.ids[c]] for chunks in chunked]
+        encoded = [t.encode() for t in texts]
+        data = b"\n".join(encoded)
+        cuts, chunked, start = self.cuts(data), [], 0
+        for text in encoded:
+            end = start + len(text)
+            inner = cuts[np.searchsorted(cuts, start, side="right") : np.searchsorted(cuts, end)].tolist()
+            chunked.append([data[a:b] for a, b in zip([start, *inner], [*inner, end], strict=True)])
+            start = end + 1
+        new = list({c for chunks in chunked for c in chunks}.difference(self.ids))
+        self.ids.update(zip(new, self.apart([c.decode() for c in new]), strict=True))
+        return [b"".join([self.ids[c] for c in chunks]) for chunks in chunked]
 
 
 @lru_cache(maxsize=2)
@@ -106,8 +134,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             for at in range(0, len(pdf), 500):
                 part = pdf.iloc[at : at + 500]
                 ids = encoder.encode([t or "" for t in part["text"]])
-                decoded = encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [np.array(i, dtype="<u4").tobytes() for i in ids], "decoded": decoded})
+                decoded = encoder.tokenizer.decode_batch([np.frombuffer(i, dtype="<u4").tolist() for i in ids], skip_special_tokens=False)
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "decoded": decoded})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(encode, "doc_id long, ids binary, decoded string")
 

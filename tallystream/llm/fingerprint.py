@@ -83,7 +83,7 @@ def _length(lanes: Column) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """1 for equal fingerprints, near 0 for texts without common word pairs."""
     apart = _length(F.zip_with(left, right, lambda a, b: a - b))
-    close = 1 - apart / (_length(left) + _length(right))
+    close = 1 - F.try_divide(apart, _length(left) + _length(right))
     return F.when(left == right, 1.0).otherwise(F.coalesce(F.greatest(F.lit(0.0), F.least(F.lit(1.0), close)), F.lit(0.0)))
 
 

@@ -128,9 +128,12 @@ class Page:
         return chosen
 
     def text(self, chosen: list[bool]) -> str:
+        """Text of the chosen elements; loose text of the page itself counts only if there is no other."""
+        kept = [(text, block, self.tag[node] in ("#page", "html", "body")) for text, node, block, _ in self.pieces if chosen[node]]
+        loose = all(outside or not text.strip() for text, _, outside in kept)
         blocks: dict[int, list[str]] = {}
-        for text, node, block, _ in self.pieces:
-            if node and chosen[node]:
+        for text, block, outside in kept:
+            if loose or not outside:
                 blocks.setdefault(block, []).append(text)
         lines = (" ".join("".join(parts).split()) for parts in blocks.values())
         return "\n".join(line for line in lines if line)

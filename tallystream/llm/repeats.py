@@ -17,9 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tallystream.llm.hashing import BYTE_VALUES, mix, prefix_sums, range_hashes
+from tallystream.llm.storage import written
 from tallystream.session import ensure_checkpoint_dir
 
 #: Windows of a document handled at once; a longer document is taken in pieces.
@@ -110,9 +111,9 @@ def _cut_out(texts: DataFrame, passages: Passages) -> DataFrame:
         for pdf in batches:
             for text, wanted in zip(pdf["text"], pdf["wanted"], strict=True):
                 units = passages.units(text)
-                yield pd.DataFrame([(w["anchor"], w["content"], w["crowded"], units[w["start"] : w["start"] + w["size"]].tobytes()) for w in wanted], columns=["anchor", "content", "crowded", "units"])
+                yield pd.DataFrame([(w["anchor"], w["content"], units[w["start"] : w["start"] + w["size"]].tobytes()) for w in wanted], columns=["anchor", "content", "units"])
 
-    return texts.mapInPandas(cut, "anchor long, content long, crowded boolean, units binary")
+    return texts.mapInPandas(cut, "anchor long, content long, units binary")
 
 
 def _search_shards(cut: DataFrame, passages: Passages) -> DataFrame:
@@ -171,14 +172,18 @@ def repeated_ranges(docs: DataFrame, passages: Passages) -> DataFrame:
     over all documents, the same one included. Rows without doc_id are left out.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    found = _find_segments(docs, passages).checkpoint()
+    docs = docs.select("doc_id", "text").where("doc_id is not null")  # one plain projection, so that its shuffle is reused
+    found = written(_find_segments(docs, passages), "segments")
     distinct = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "size")).alias("at"))
     rivals = distinct.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
-    wanted = distinct.join(rivals, "anchor").select("at.*", "anchor", "content", (F.col("different") > CROWDED).alias("crowded"))
-    by_text = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor", "content", "crowded")).alias("wanted"))
-    cut = _cut_out(docs.join(by_text, "doc_id").select("text", "wanted"), passages).checkpoint()
-    partly = _search_shards(cut.where("not crowded"), passages).unionByName(_count_windows(cut.where("crowded"), passages))
+    wanted = distinct.join(rivals, "anchor").select("at.*", "anchor", "content", "different").checkpoint()
+
+    def cut(which: Column) -> DataFrame:
+        by_text = wanted.where(which).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor", "content")).alias("wanted"))
+        return _cut_out(docs.join(by_text, "doc_id").select("text", "wanted"), passages)
+
+    crowded = F.col("different") > CROWDED
+    partly = _search_shards(cut(~crowded), passages).unionByName(_count_windows(cut(crowded), passages))
     copies = distinct.where("n > 1").select("content", F.lit(0).alias("first"), (F.col("at.size") - passages.window).alias("last"))
     runs = partly.unionByName(copies)
     places = found.select("doc_id", "start", "content").join(runs, "content")
