@@ -107,13 +107,25 @@ def _find_segments(docs: DataFrame, passages: Passages) -> DataFrame:
 def _cut_out(texts: DataFrame, passages: Passages) -> DataFrame:
     """The units of the wanted segments of each text, as binary."""
 
+    def frame(anchors: list[np.ndarray], contents: list[np.ndarray], parts: list[bytes]) -> pd.DataFrame:
+        return pd.DataFrame({"anchor": np.concatenate(anchors), "content": np.concatenate(contents), "units": parts})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for text, wanted in zip(pdf["text"], pdf["wanted"], strict=True):
+            anchors, contents, parts, size = [], [], [], 0
+            for text, start, length, anchor, content in pdf.itertuples(index=False):
                 units = passages.units(text)
-                yield pd.DataFrame([(w["anchor"], w["content"], units[w["start"] : w["start"] + w["size"]].tobytes()) for w in wanted], columns=["anchor", "content", "units"])
+                parts += [units[a:b].tobytes() for a, b in zip(start.tolist(), (start + length).tolist(), strict=True)]
+                anchors.append(anchor)
+                contents.append(content)
+                size += int(length.sum())
+                if size >= PIECE:
+                    yield frame(anchors, contents, parts)
+                    anchors, contents, parts, size = [], [], [], 0
+            if parts:
+                yield frame(anchors, contents, parts)
 
-    return texts.mapInPandas(cut, "anchor long, content long, units binary")
+    return texts.select("text", "wanted.start", "wanted.size", "wanted.anchor", "wanted.content").mapInPandas(cut, "anchor long, content long, units binary")
 
 
 def _search_shards(cut: DataFrame, passages: Passages) -> DataFrame:
@@ -155,10 +167,16 @@ def _count_windows(cut: DataFrame, passages: Passages) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for content, units in zip(pdf["content"], pdf["units"], strict=True):
-                sums = prefix_sums(_values(np.frombuffer(units, dtype=kind)))
-                place = np.arange(len(sums) - passages.window)
-                yield pd.DataFrame({"content": content, "first": place, "hash": range_hashes(sums, place, place + passages.window).view(np.int64)})
+            for at in range(0, len(pdf), 200):
+                part = pdf.iloc[at : at + 200]
+                end = np.cumsum([len(u) // kind.itemsize for u in part["units"]])
+                start = np.concatenate(([0], end[:-1]))
+                sums = prefix_sums(_values(np.frombuffer(b"".join(part["units"]), dtype=kind)))
+                n = end - start - passages.window + 1
+                which = np.repeat(np.arange(len(part)), n)
+                first = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
+                place = start[which] + first
+                yield pd.DataFrame({"content": part["content"].to_numpy()[which], "first": first, "hash": range_hashes(sums, place, place + passages.window).view(np.int64)})
 
     rows = cut.select("content", "units").mapInPandas(windows, "content long, first int, hash long")
     twice = rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
@@ -166,9 +184,9 @@ def _count_windows(cut: DataFrame, passages: Passages) -> DataFrame:
 
 
 def repeated_ranges(docs: DataFrame, passages: Passages) -> DataFrame:
-    """Add to ``docs`` (doc_id, text) the array ``ranges`` of its repeated passages, null if it has none.
+    """Add to ``docs`` (doc_id, text) arrays with each ``start`` and ``end`` of its repeated passages, null if it has none.
 
-    A range (start, end) counts units; ranges may overlap. Windows are compared
+    Both count units; passages may overlap. Windows are compared
     over all documents, the same one included. Rows without doc_id are left out.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -185,7 +203,7 @@ def repeated_ranges(docs: DataFrame, passages: Passages) -> DataFrame:
     crowded = F.col("different") > CROWDED
     partly = _search_shards(cut(~crowded), passages).unionByName(_count_windows(cut(crowded), passages))
     copies = distinct.where("n > 1").select("content", F.lit(0).alias("first"), (F.col("at.size") - passages.window).alias("last"))
-    runs = partly.unionByName(copies)
-    places = found.select("doc_id", "start", "content").join(runs, "content")
+    places = found.select("doc_id", "start", "content").join(partly.unionByName(copies), "content")
     ranges = places.select("doc_id", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + passages.window).alias("end"))
-    return docs.join(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "doc_id", "left")
+    of_text = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return docs.join(of_text, "doc_id", "left").select("doc_id", "text", "ranges.start", "ranges.end")

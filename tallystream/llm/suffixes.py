@@ -162,11 +162,11 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
         for pdf in batches:
             for at in range(0, len(pdf), 500):
                 part, rows = pdf.iloc[at : at + 500], []
-                for doc_id, text, ranges in zip(part["doc_id"], part["text"], part["ranges"], strict=True):
+                for doc_id, text, start, end in part[["doc_id", "text", "start", "end"]].itertuples(index=False):
                     data = _bytes(text)
                     spans, kept = [], data
-                    if ranges is not None:
-                        gone = covered(np.array([r["start"] for r in ranges]), np.array([r["end"] for r in ranges]), len(data))
+                    if start is not None:
+                        gone = covered(start, end, len(data))
                         edges = np.flatnonzero(np.diff(np.concatenate(([0], gone.astype(np.int8), [0]))))
                         spans, kept = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()], data[~gone]
                     rows.append((doc_id, len(data), spans, kept.tobytes()))

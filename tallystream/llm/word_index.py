@@ -103,11 +103,11 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
         for pdf in batches:
             for at in range(0, len(pdf), 500):
                 part, rows = pdf.iloc[at : at + 500], []
-                for doc_id, text, ranges in zip(part["doc_id"], part["text"], part["ranges"], strict=True):
+                for doc_id, text, start, end in part[["doc_id", "text", "start", "end"]].itertuples(index=False):
                     words, removed = (text or "").encode().split(), 0
                     size = len(words)
-                    if ranges is not None:
-                        gone = covered(np.array([r["start"] for r in ranges]), np.array([r["end"] for r in ranges]), size)
+                    if start is not None:
+                        gone = covered(start, end, size)
                         removed, words = int(gone.sum()), [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
                     rows.append((doc_id, size, removed, b" ".join(words).decode()))
                 yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
