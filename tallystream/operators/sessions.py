@@ -1,87 +1,45 @@
-"""Gap-based sessions per key, without one task per key.
+"""Gap-based sessions per key, without a sort of single events.
 
-Sorting all of a key's events in one window partition puts a busy key (a
-sender with a third of all rows) into one task.  Instead the events are cut
-into fixed time buckets per key:
-
-1. Within each (key, bucket), a window finds local sessions (a new one starts
-   after a gap of at least ``gap``).
-2. Only the first local session of a bucket can continue a session from an
-   earlier bucket.  A per-(key, bucket) summary (one row per non-empty bucket)
-   links each bucket to the nearest earlier one and carries session starts
-   across chains of buckets with a running ``last(..., ignorenulls)``.
-3. Local sessions are mapped to their global start and aggregated.
+Two events in a time cell as wide as the gap always share a session. So events
+are first counted per key, cell and attribute, which pre-aggregates before the
+shuffle; only cells (first and last event of each) are then put in order and
+linked. A busy key has at most one cell per gap-long stretch of time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tallystream.session import ensure_checkpoint_dir
+
 
-def sessions_by_gap(
-    events: DataFrame,
-    key: str,
-    t: str,
-    gap_ms: int,
-    *,
-    attr: str | None = None,
-    bucket_ms: int | None = None,
-) -> DataFrame:
+def sessions_by_gap(events: DataFrame, key: str, t: str, gap_ms: int, *, attr: str | None = None) -> DataFrame:
     """Sessions of ``events`` (``key``, time ``t`` in ms, optional ``attr``).
 
     Output ``key, session_start_ms, session_end_ms, n_events`` and, with
     ``attr``, ``n_<attr>s``: distinct values of ``attr`` in the session.  The
-    end is the last event plus the gap.  The local sessions are checkpointed
-    (eagerly) into the session's checkpoint folder.
+    end is the last event plus the gap.  The cells are checkpointed (eagerly)
+    into the session's checkpoint folder, so the events are read once.
     """
     if gap_ms <= 0:
         raise ValueError("gap must be positive")
-    width = bucket_ms or max(gap_ms * 6, 3_600_000)
+    ensure_checkpoint_dir(events.sparkSession)
     attrs = [attr] if attr else []
-    ev = events.withColumn("_b", F.floor(F.col(t) / F.lit(width)).cast("bigint"))
-
-    # 1. local session start of every event, inside its (key, bucket), and
-    # one row per local session (and attr value): the rows stay clustered by
-    # (key, bucket), so this aggregation adds no shuffle and all later steps
-    # work on local sessions instead of events
-    w_local = Window.partitionBy(key, "_b").orderBy(t)
-    prev_t = F.lag(t).over(w_local)
-    flagged = ev.withColumn("_new", prev_t.isNull() | (F.col(t) - prev_t >= F.lit(gap_ms)))
-    w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = flagged.withColumn("_ls", F.max(F.when(F.col("_new"), F.col(t))).over(w_run))
-    local = local.groupBy(key, "_b", "_ls", *attrs).agg(F.max(t).alias("_last"), F.count(F.lit(1)).alias("_n"))
-    # Both the bucket summary and the final aggregation read the local
-    # sessions; a reliable checkpoint of them (far fewer rows than events)
-    # replaces a second decode of the input and cuts the lineage.
-    local = local.checkpoint(eager=True)
-
-    # 2. link buckets: one summary row per non-empty (key, bucket)
-    per_bucket = local.groupBy(key, "_b").agg(
-        F.min("_ls").alias("_first_ls"), F.max("_ls").alias("_last_ls"), F.max("_last").alias("_last_t")
-    )
-    w_b = Window.partitionBy(key).orderBy("_b")
-    conn = F.coalesce(F.col("_first_ls") - F.lag("_last_t").over(w_b) < F.lit(gap_ms), F.lit(False))
-    linked = per_bucket.withColumn("_conn", conn)
-    anchor = ~F.col("_conn") | (F.col("_first_ls") != F.col("_last_ls"))
-    w_b_run = w_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    linked = linked.withColumn("_g_last", F.last(F.when(anchor, F.col("_last_ls")), ignorenulls=True).over(w_b_run))
-    linked = linked.withColumn(
-        "_g_first", F.when(F.col("_conn"), F.lag("_g_last").over(w_b)).otherwise(F.col("_first_ls"))
-    ).select(key, "_b", "_first_ls", "_g_first")
-
-    # 3. global start of every local session, then one aggregation per
-    # session; both aggregations share one shuffle by (key, session start)
-    start = F.when(F.col("_ls") == F.col("_first_ls"), F.col("_g_first")).otherwise(F.col("_ls"))
-    mapped = (
-        local.join(linked, [key, "_b"])
-        .select(key, start.alias("session_start_ms"), *attrs, "_last", "_n")
-        .repartition(key, "session_start_ms")
-    )
-    if attr is not None:
+    cell = F.floor(F.col(t) / F.lit(gap_ms)).cast("bigint").alias("_cell")
+    cells = events.groupBy(key, cell, *attrs).agg(F.min(t).alias("_first"), F.max(t).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    cells = cells.checkpoint(eager=True)
+
+    in_order = Window.partitionBy(key).orderBy("_cell")
+    linked = cells.groupBy(key, "_cell").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    linked = linked.withColumn("_before", F.lag("_last").over(in_order))
+    starts = F.when(F.col("_before").isNull() | (F.col("_first") - F.col("_before") >= gap_ms), F.col("_first"))
+    linked = linked.select(key, "_cell", F.max(starts).over(in_order).alias("session_start_ms"))
+
+    mapped = cells.join(linked, [key, "_cell"])
+    if attr:
         mapped = mapped.groupBy(key, "session_start_ms", attr).agg(F.max("_last").alias("_last"), F.sum("_n").alias("_n"))
-    sessions = mapped.groupBy(key, "session_start_ms").agg(
+    return mapped.groupBy(key, "session_start_ms").agg(
         (F.max("_last") + F.lit(gap_ms)).alias("session_end_ms"),
         F.sum("_n").cast("bigint").alias("n_events"),
         *([F.count(attr).alias(f"n_{attr}s")] if attr else []),
     )
-    return sessions
