@@ -3,6 +3,7 @@ per-partition actions and merged metric tables."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -102,8 +103,8 @@ def delivery_reports(
     sink: FolderTopicSink | None = None,
     callback: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Write the lines, then report per batch: good rows in, messages written,
-    and the write error (null on success)."""
+    """Write the lines, then report per batch: good rows in, messages written
+    by this run, and the write error (null on success)."""
     p = profile(spark, tables_dir, profile_name)
     sink = sink or FolderTopicSink(work_dir(spark, "delivery"))
     good = good_signals(spark, tables_dir, p.input_topics).select("kafka_ts", "hotel")
@@ -112,16 +113,16 @@ def delivery_reports(
         "batch_start_ms",
         render.metric_text_line(F.lit(p.job_name), F.lit(render.DEFAULT_METRIC), render.key_count_text("hotel", "cnt")).alias("line"),
     )
-    error = None
+    error, run = None, uuid.uuid4().hex
     try:
-        sink.write(topic_messages(lines, p.output_topic, extra=("batch_start_ms",)))
+        sink.write(topic_messages(lines.withColumn("run", F.lit(run)), p.output_topic, extra=("batch_start_ms", "run")))
     except Exception as err:
         error = f"{type(err).__name__}: {err}"
     inputs = c.groupBy("batch_start_ms").agg(F.sum("cnt").alias("n_input"))
     if error is None:
         sent = (
-            spark.read.schema("topic string, key binary, value binary, batch_start_ms bigint").parquet(sink.path)
-            .groupBy("batch_start_ms").agg(F.count(F.lit(1)).alias("n_sent"))
+            spark.read.schema("topic string, key binary, value binary, batch_start_ms bigint, run string").parquet(sink.path)
+            .where(F.col("run") == run).groupBy("batch_start_ms").agg(F.count(F.lit(1)).alias("n_sent"))
         )
         report = inputs.join(sent, "batch_start_ms", "left").select(
             "batch_start_ms", "n_input", F.coalesce("n_sent", F.lit(0)).cast("bigint").alias("n_sent"), F.lit(None).cast("string").alias("error")

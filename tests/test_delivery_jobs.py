@@ -82,3 +82,9 @@ def test_chunk_sizes_at_the_limit(spark):
         assert [r["n_records"] for r in out] == sizes
         assert [len(json.loads(r["body"])) for r in out] == sizes
         assert [x["i"] for r in out for x in json.loads(r["body"])] == list(range(n))
+
+
+def test_delivery_report_leaves_out_earlier_runs(spark, tmp_path):
+    sink = D.FolderTopicSink(str(tmp_path / "topics"))
+    first, second = (D.delivery_reports(spark, data_dir("odd"), sink=sink).orderBy("batch_start_ms").collect() for _ in range(2))
+    assert first == second and len(first) > 0
