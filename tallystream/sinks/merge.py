@@ -10,8 +10,6 @@ commit together.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallystream.functions.time import floor_ms_of_ms
@@ -28,7 +26,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0 and not path.startswith(os.devnull)
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

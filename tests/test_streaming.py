@@ -237,3 +237,32 @@ def test_quarantine_written_beside_good_rows(spark, tmp_path):
     assert [r["hotel"] for r in spark.read.parquet(str(tmp_path / "good")).collect()] == ["A"]
     assert sorted((r["kafka_offset"], r["reason"]) for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == [
         (2, "no_data_array"), (3, "null_value")]
+
+
+def test_live_job_of_a_profile_in_one_call(spark, tmp_path):
+    from tallystream.sinks.topic import FolderTopicSink
+    from tallystream.streaming.jobs import start_live_job
+
+    bad = ("t", 0, 9, _signal("A", 1)[3], None, bytearray(b"{}"))  # made up: a payload without data
+    src = str(tmp_path / "in")
+    _write_batches(spark, src, [[_signal("A", 1), _signal("A", 2), bad], [_signal("B", 3)]])
+    sink, reports = FolderTopicSink(str(tmp_path / "topics")), []
+    p = JobProfile(profile="t", job_name="live", batch_seconds=5, output_topic="counts", checkpoint_folder="signals")
+    for _ in range(2):  # the second run finds nothing new
+        start_live_job(p, _stream(spark, src), str(tmp_path), sink=sink, report=reports.append, available_now=True).awaitTermination(120)
+    assert [(r.n_input, r.n_dropped, r.n_sent, r.error) for r in reports] == [(2, 1, 1, None), (1, 0, 1, None)]
+    assert os.path.isdir(tmp_path / "signals" / "live")
+    with pytest.raises(ValueError):
+        start_live_job(p, _stream(spark, src), str(tmp_path))
+
+
+def test_live_job_with_own_mapper_and_action(spark, tmp_path):
+    from tallystream.streaming.jobs import folder_writer, per_batch_count_action, start_live_job
+
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write_batches(spark, src, [[_signal("A", 1), _signal("B", 2)]])
+    p = JobProfile(profile="t", job_name="own", batch_seconds=5, checkpoint_enabled=False)
+    action = per_batch_count_action(p, folder_writer(out))
+    start_live_job(p, _stream(spark, src), str(tmp_path), mapper=lambda df: df.where("kafka_offset > 1"), action=action, available_now=True).awaitTermination(120)
+    rows = spark.read.parquet(out).collect()
+    assert [(r["hotel"], r["cnt"]) for r in rows] == [("B", 1)] and rows[0]["epochMs"] > 1_700_000_000_000
