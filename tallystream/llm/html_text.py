@@ -27,6 +27,8 @@ from tallystream.sources.tables import read_table
 
 #: Pages with a marked article that the classifier learns from, at most, and dresses of each.
 TRAINING_PAGES, DRESSES = 300, 5
+#: Longer pages aren't learned from, so that the sample fits in memory. Their text is extracted like that of others.
+LONGEST_TRAINING_PAGE = 1_000_000
 
 #: Elements that start a block of their own.
 BLOCKS = frozenset("address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -160,10 +162,14 @@ def _frame(random: np.random.Generator, words: np.ndarray) -> str:
     return f'<{tag} data-article="0" {random.choice(["class", "id"])}="{name}">{inner}</{tag}>'
 
 
-def _dress(source: str, random: np.random.Generator, words: np.ndarray) -> str:
-    """The same page with other mark-up around its article."""
-    opened, closed = re.search(r"<(article|main)\b[^>]*>", source, re.I), None
-    closed = re.search(rf"</{opened[1]}\s*>", source[opened.end() :], re.I)
+def _article(source: str) -> re.Match | None:
+    """The tag that opens the marked article; one inside a script or comment doesn't count."""
+    return next((t for t in _TOKEN.finditer(source) if not t[2] and (t[3] or "").lower() in ("article", "main")), None)
+
+
+def _dress(source: str, opened: re.Match, random: np.random.Generator, words: np.ndarray) -> str:
+    """The same page with other mark-up around its article, which ``opened`` begins."""
+    closed = re.search(rf"</{opened[3]}\s*>", source[opened.end() :], re.I)
     end = opened.end() + closed.start() if closed else len(source)
     before, body, after = source[: opened.start()], source[opened.end() : end], source[end + (len(closed[0]) if closed else 0) :]
     tag = random.choice(["article", "main", "div", "section", "div"])
@@ -177,16 +183,17 @@ def _dress(source: str, random: np.random.Generator, words: np.ndarray) -> str:
 
 
 def fit_extractor(pages: DataFrame) -> BoostedTrees | None:
-    """Learn from at most 300 pages that mark their article; None if there are none."""
-    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b")).orderBy(F.xxhash64("html")).select(F.substring("html", 1, 100_000)).limit(TRAINING_PAGES)
-    sources = [r[0] for r in marked.collect()]
-    if not sources:
+    """Learn from at most 300 pages that mark their article, each taken whole; None if there are none."""
+    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b[^>]*>") & (F.length("html") <= LONGEST_TRAINING_PAGE))
+    sampled = [r[0] for r in marked.orderBy(F.xxhash64("html")).select("html").limit(TRAINING_PAGES).collect()]
+    articles = [(source, opened) for source in sampled if (opened := _article(source))]
+    if not articles:
         return None
     random, rows, labels = np.random.default_rng(1), [], []
-    words = np.array([w for s in sources[:50] for w in re.sub(r"<[^>]*>", " ", s).split()[:400]] or ["text"])
-    for source in sources:
+    words = np.array([w for s, _ in articles[:50] for w in re.sub(r"<[^>]*>", " ", s).split()[:400]] or ["text"])
+    for source, opened in articles:
         for _ in range(DRESSES):
-            page = Page(_dress(source, random, words))
+            page = Page(_dress(source, opened, random, words))
             rows.append(page.features()[1:])
             labels.append(page.labels()[1:])
     return fit_trees(np.concatenate(rows), np.concatenate(labels))

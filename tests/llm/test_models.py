@@ -56,6 +56,15 @@ def test_page_text(spark):
     assert html_text.fit_extractor(pages.limit(0)) is None
 
 
+def test_pages_with_a_late_or_missing_article_tag(spark):
+    late = PAGE.replace("<title>", "<style>" + "p {{ color: red }} " * 7_000 + "</style><title>")
+    html = [late.format("article", i) for i in range(20)] + ["<script>'<article>'</script><p>No article", "<p>Cut off <article class='"]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages, html_text.fit_extractor(pages)).collect()}
+    assert all(got[i].startswith(f"Head & {i}\nFirst") and "Menu" not in got[i] for i in range(20))
+    assert html_text.fit_extractor(pages.where("page_id >= 20")) is None
+
+
 def test_url_rules_and_ranks(spark):
     link = '<a class="x" href="https://{}/p">'
     rows = [
