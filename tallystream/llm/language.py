@@ -21,7 +21,7 @@ from tallystream.sources.tables import read_table
 
 DIMENSIONS = 4096
 CENTROIDS, ROUNDS = 4, 8
-#: Labelled documents whose vectors are clustered, about so many at most.
+#: Different labelled texts whose vectors are clustered, about so many at most.
 SAMPLE_ROWS = 4_000
 #: A text is rejected below this share of the lowest cosine that 99.5 % of a language's sample reach.
 REJECT_SHARE = 0.3
@@ -109,11 +109,14 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
             vectors = _scaled(np.log1p(trigram_counts(pdf["text"].tolist())) * weights).astype(np.float16)
             yield pd.DataFrame({"lang": pdf["lang"], "vector": [v.tobytes() for v in vectors]})
 
+    # Copies of a text are drawn together, so each text counts once.
+    key = F.xxhash64("text").alias("key")
     each = SAMPLE_ROWS / len(languages)
-    sizes = {r["lang"]: r["n"] for r in labelled.where(F.col("lang").isin(languages)).groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in labelled.where(F.col("lang").isin(languages)).select("lang", key).distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, each / sizes[lang]))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    rows = labelled.where(draw < share[F.col("lang")]).mapInPandas(sampled, "lang string, vector binary").collect()
+    drawn = labelled.where(draw < share[F.col("lang")]).groupBy("lang", key).agg(F.min("text").alias("text"))
+    rows = drawn.select("text", "lang").mapInPandas(sampled, "lang string, vector binary").collect()
     centroids, names, least = [], [], []
     for lang in languages:
         own = [np.frombuffer(bytes(r["vector"]), dtype=np.float16) for r in rows if r["lang"] == lang]

@@ -43,6 +43,16 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_languages(rows.limit(2), None).first().lang_pred == "und"
 
 
+def test_language_that_is_mostly_copies_of_one_text(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_ROWS", 90)
+    random = np.random.default_rng(4)
+    texts = [(" ".join(random.choice(line.split(), 12)), lang) for lang, line in LINES.items() for _ in range(60)]
+    rows = spark.createDataFrame(texts, "text string, lang string")
+    copies = spark.range(20_000).select(F.lit("0 1 2 zzz").alias("text"), F.lit("en").alias("lang"))
+    model = language.fit_languages(rows.union(copies))
+    assert np.mean(model.predict([t for t, _ in texts])[0] == [lang for _, lang in texts]) > 0.95
+
+
 PAGE = '<html><title>t</title><script>var a="</p>"</script><body><nav><ul><li><a href="/a">Menu</a></ul></nav><{0}><h1>Head &amp; {1}</h1><p>First   paragraph, number {1}, is long enough to read.<p>Second one, also<br>with a break, and words.</{0}><footer>&copy; us</footer>'
 
 
