@@ -23,6 +23,8 @@ DIMENSIONS = 4096
 CENTROIDS, ROUNDS = 4, 8
 #: Different labelled texts whose vectors are clustered, about so many at most.
 SAMPLE_ROWS = 4_000
+#: But about so many of each language at least, or all if it has fewer, however many languages there are.
+LEAST_OF_EACH = 20
 #: A text is rejected below this share of the lowest cosine that 99.5 % of a language's sample reach.
 REJECT_SHARE = 0.3
 UNDETERMINED = "und"
@@ -92,7 +94,11 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel | None:
-    """Learn from (text, lang); None if no row has both. Only the sample's counts and one number per trigram reach the driver."""
+    """Learn every language in (text, lang); None if no row has both.
+
+    Only the sample's vectors and one number per trigram reach the driver:
+    about 32 MB, or 160 KB for each language if there are over 200.
+    """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     total = labelled.count()
     if not total:
@@ -102,7 +108,6 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     for trigram, docs in found:
         frequency[trigram] = docs
     weights = np.log((1 + total) / (1 + frequency)).astype(np.float32) + np.float32(0.01)
-    languages = [r[0] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(200).collect()]
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -111,21 +116,21 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
 
     # Copies of a text are drawn together, so each text counts once.
     key = F.xxhash64("text").alias("key")
-    each = SAMPLE_ROWS / len(languages)
-    sizes = {r["lang"]: r["n"] for r in labelled.where(F.col("lang").isin(languages)).select("lang", key).distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, each / sizes[lang]))))
+    sizes = dict(labelled.select("lang", key).distinct().groupBy("lang").agg(F.count("*")).collect())
+    each = max(LEAST_OF_EACH, SAMPLE_ROWS / len(sizes))
+    shares = labelled.sparkSession.createDataFrame([(lang, min(1.0, each / n)) for lang, n in sizes.items()], "lang string, share double")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    drawn = labelled.where(draw < share[F.col("lang")]).groupBy("lang", key).agg(F.min("text").alias("text"))
-    rows = drawn.select("text", "lang").mapInPandas(sampled, "lang string, vector binary").collect()
+    drawn = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share")).groupBy("lang", key).agg(F.min("text").alias("text"))
+    vectors_of: dict[str, list[np.ndarray]] = {}
+    for lang, vector in drawn.select("text", "lang").mapInPandas(sampled, "lang string, vector binary").collect():
+        vectors_of.setdefault(lang, []).append(np.frombuffer(bytes(vector), dtype=np.float16))
     centroids, names, least = [], [], []
-    for lang in languages:
-        own = [np.frombuffer(bytes(r["vector"]), dtype=np.float16) for r in rows if r["lang"] == lang]
-        if own:
-            vectors = np.stack(own).astype(np.float32)
-            clustered = _cluster(vectors)
-            centroids.append(clustered)
-            names += [lang] * len(clustered)
-            least += [REJECT_SHARE * float(np.quantile((vectors @ clustered.T).max(axis=1), 0.005))] * len(clustered)
+    for lang, own in sorted(vectors_of.items()):
+        vectors = np.stack(own).astype(np.float32)
+        clustered = _cluster(vectors)
+        centroids.append(clustered)
+        names += [lang] * len(clustered)
+        least += [REJECT_SHARE * float(np.quantile((vectors @ clustered.T).max(axis=1), 0.005))] * len(clustered)
     return LanguageModel(weights, np.vstack(centroids), np.array(names, dtype=object), np.array(least)) if centroids else None
 
 

@@ -53,6 +53,16 @@ def test_language_that_is_mostly_copies_of_one_text(spark, monkeypatch):
     assert np.mean(model.predict([t for t, _ in texts])[0] == [lang for _, lang in texts]) > 0.95
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages, each of 12 words of its own.
+    random = np.random.default_rng(6)
+    words = {f"x{k}": ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(12)] for k in range(230)}
+    texts = [(" ".join(random.choice(own, 10)), lang) for lang, own in words.items() for _ in range(6)]
+    model = language.fit_languages(spark.createDataFrame(texts, "text string, lang string"))
+    assert set(model.languages) == set(words)
+    assert np.mean(model.predict([" ".join(own) for own in words.values()])[0] == list(words)) > 0.95
+
+
 PAGE = '<html><title>t</title><script>var a="</p>"</script><body><nav><ul><li><a href="/a">Menu</a></ul></nav><{0}><h1>Head &amp; {1}</h1><p>First   paragraph, number {1}, is long enough to read.<p>Second one, also<br>with a break, and words.</{0}><footer>&copy; us</footer>'
 
 
