@@ -1,9 +1,11 @@
 """Main text of web pages: boosted trees judge the elements, and a pass over the page makes their choices agree.
 
 Every block element of a page is described by its text, links, attribute
-words, depth and siblings. A classifier tells how likely it belongs to the
-article. An element inside a rejected one is rejected too, so of all
-consistent choices the most likely one is taken, from the leaves up.
+words, depth and siblings. Text that lies directly in the page's body counts
+as an element of its own between two block elements. A classifier tells how
+likely each belongs to the article. An element inside a rejected one is
+rejected too, so of all consistent choices the most likely one is taken, from
+the leaves up.
 
 The classifier learns from pages of the corpus that mark their article. Each
 is used in several made-up dresses: with other tags and class names, and with
@@ -41,25 +43,29 @@ TEXT_WORDS = frozenset("article body content entry main maincontent post story t
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-z][^>]*+>""", re.S | re.I)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
-_LABEL = re.compile(r'data-article="([01])"')
+#: Stands for an element around a run of text that lies directly in the body.
+LOOSE = "#text"
+#: Marks what was set into a page and isn't part of its article.
+_SET_IN = "data-set-in"
 
 
 class Page:
     """Block elements of a page in order, and its pieces of text with their element and block."""
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.attributes, self.pieces = [-1], ["#page"], [""], []
+        self.parent, self.tag, self.attributes, self.starts, self.pieces = [-1], ["#page"], [""], [-1], []
+        self._loose = -1, -1  # block and element of the last run of loose text
         stack, links, block, at = [0], 0, 0, 0
         for token in _TOKEN.finditer(source):
             if token.start() > at:
-                self._add(source[at : token.start()], stack[-1], block, links > 0)
+                self._add(source[at : token.start()], stack[-1], block, links > 0, at)
             at = token.end()
             name = (token[3] or "").lower()
             closes = token[2] == "/"
             if name == "a":
                 links = 0 if closes else 1
             elif name == "br":
-                self._add(" ", stack[-1], block, False)
+                self._add(" ", stack[-1], block, False, at)
             elif name in BLOCKS:
                 block += 1
                 if closes:
@@ -73,13 +79,25 @@ class Page:
                 self.parent.append(stack[-1])
                 self.tag.append(name)
                 self.attributes.append(token[4])
+                self.starts.append(token.start())
                 if name != "hr":
                     stack.append(len(self.tag) - 1)
         if at < len(source):
-            self._add(source[at:], stack[-1], block, links > 0)
-
-    def _add(self, text: str, node: int, block: int, linked: bool) -> None:
-        self.pieces.append((html.unescape(text) if "&" in text else text, node, block, linked))
+            self._add(source[at:], stack[-1], block, links > 0, at)
+
+    def _add(self, text: str, node: int, block: int, linked: bool, start: int) -> None:
+        text = html.unescape(text) if "&" in text else text
+        if self.tag[node] in ("#page", "html", "body"):
+            if self._loose[0] != block:
+                if text.isspace():
+                    return
+                self.parent.append(node)
+                self.tag.append(LOOSE)
+                self.attributes.append("")
+                self.starts.append(start)
+                self._loose = block, len(self.tag) - 1
+            node = self._loose[1]
+        self.pieces.append((text, node, block, linked))
 
     def features(self) -> np.ndarray:
         """One row per element; sums run over everything inside it."""
@@ -113,7 +131,7 @@ class Page:
             rows.append((
                 math.log1p(size[i]), size[i] / total, linked[i] / max(1, size[i]), math.log1p(inside[i]), size[i] / inside[i], stops[i] / max(1, size[i]),
                 depth[i], begins[i], framed, sum(w in TEXT_WORDS for w in words), tag in FRAME_TAGS, above[i], tag in ("article", "main"),
-                tag == "p", tag in ("ul", "ol", "li", "dl"), tag[0] == "h" and tag[1:].isdigit(), children[i], children[p], alike.get((p, tag), 1) / max(1, children[p]), size[i] / max(1, size[p]),
+                tag == "p", tag == LOOSE, tag in ("ul", "ol", "li", "dl"), tag[0] == "h" and tag[1:].isdigit(), children[i], children[p], alike.get((p, tag), 1) / max(1, children[p]), size[i] / max(1, size[p]),
             ))
         return np.array(rows, dtype=np.float64)
 
@@ -130,24 +148,25 @@ class Page:
         return chosen
 
     def text(self, chosen: list[bool]) -> str:
-        """Text of the chosen elements; loose text of the page itself counts only if there is no other."""
-        kept = [(text, block, self.tag[node] in ("#page", "html", "body")) for text, node, block, _ in self.pieces if chosen[node]]
-        loose = all(outside or not text.strip() for text, _, outside in kept)
+        """Text of the chosen elements; if they have none, the loose text of the page."""
+        kept = [(text, block) for text, node, block, _ in self.pieces if chosen[node]]
+        if not any(text.strip() for text, _ in kept):
+            kept = [(text, block) for text, node, block, _ in self.pieces if self.tag[node] == LOOSE and chosen[self.parent[node]]]
         blocks: dict[int, list[str]] = {}
-        for text, block, outside in kept:
-            if loose or not outside:
-                blocks.setdefault(block, []).append(text)
+        for text, block in kept:
+            blocks.setdefault(block, []).append(text)
         lines = (" ".join("".join(parts).split()) for parts in blocks.values())
         return "\n".join(line for line in lines if line)
 
-    def labels(self) -> np.ndarray:
-        """1 for elements of the marked article and those around it."""
-        marks = [_LABEL.search(a) for a in self.attributes]
-        label = [0] * len(marks)
-        for i in range(1, len(marks)):
-            label[i] = int(marks[i][1]) if marks[i] else label[self.parent[i]]
-        for i in range(len(marks) - 1, 0, -1):
-            if label[i] and not (marks[self.parent[i]] and marks[self.parent[i]][1] == "0"):
+    def labels(self, start: int, end: int) -> np.ndarray:
+        """1 for elements of the article, which lies between two places of the source, and those around it."""
+        set_in = [_SET_IN in a for a in self.attributes]
+        label = [0] * len(set_in)
+        for i in range(1, len(label)):
+            p = self.parent[i]
+            label[i] = int(not set_in[i] and start <= self.starts[i] < end and (label[p] or self.starts[p] < start))
+        for i in range(len(label) - 1, 0, -1):
+            if label[i] and not set_in[self.parent[i]]:
                 label[self.parent[i]] = 1
         return np.array(label)
 
@@ -159,7 +178,7 @@ def _frame(random: np.random.Generator, words: np.ndarray) -> str:
     name = random.choice(sorted(FRAME_WORDS)) if tag in ("div", "section", "ul") or random.random() < 0.5 else ""
     item = random.choice(["<li><a href='/x'>{}</a></li>", "<p>{}</p>", "<div>{}</div>", "{}"])
     inner = "".join(item.format(say(1, 40 if item != "<li><a href='/x'>{}</a></li>" else 5)) for _ in range(random.integers(1, 7)))
-    return f'<{tag} data-article="0" {random.choice(["class", "id"])}="{name}">{inner}</{tag}>'
+    return f'<{tag} {_SET_IN} {random.choice(["class", "id"])}="{name}">{inner}</{tag}>'
 
 
 def _article(source: str) -> re.Match | None:
@@ -167,19 +186,27 @@ def _article(source: str) -> re.Match | None:
     return next((t for t in _TOKEN.finditer(source) if not t[2] and (t[3] or "").lower() in ("article", "main")), None)
 
 
-def _dress(source: str, opened: re.Match, random: np.random.Generator, words: np.ndarray) -> str:
-    """The same page with other mark-up around its article, which ``opened`` begins."""
+def _dress(source: str, opened: re.Match, random: np.random.Generator, words: np.ndarray) -> tuple[str, int, int]:
+    """The same page with other mark-up around its article, which ``opened`` begins; and where the article lies in it."""
     closed = re.search(rf"</{opened[3]}\s*>", source[opened.end() :], re.I)
     end = opened.end() + closed.start() if closed else len(source)
     before, body, after = source[: opened.start()], source[opened.end() : end], source[end + (len(closed[0]) if closed else 0) :]
     tag = random.choice(["article", "main", "div", "section", "div"])
     name = random.choice(["", "content", "post", "entry", "article body", "story", "main"])
     extra = lambda most: "".join(_frame(random, words) for _ in range(random.integers(0, most)))
-    wrap = random.random() < 0.4
     for frame in ("nav", "footer", "header", "aside"):
         if random.random() < 0.5:
             before, after = (re.sub(rf"<(/?){frame}\b", r"<\1div", part, flags=re.I).replace("<div>", f'<div class="{frame}">', 1) for part in (before, after))
-    return f'{before}{extra(3)}{"<div>" * wrap}<{tag} class="{name}" data-article="1">{extra(2)}{body}{extra(3)}</{tag}>{extra(2)}{"</div>" * wrap}{extra(3)}{after}'
+    if random.random() < 0.2:  # no element around the article, and some of its paragraphs, or short notes beside it, in none either
+        share = random.choice([0, 0.5, 1])
+        body = re.sub(r"<p\b[^>]*>", lambda m: "<br>" if random.random() < share else m[0], body, flags=re.I)
+        note = lambda: f'<hr>{" ".join(random.choice(words, random.integers(1, 9)))}' if random.random() < 0.2 else ""
+        before, body, after = f"{before}{extra(3)}{note()}", f"<hr>{extra(2)}{body}{extra(3)}", f"<hr>{note()}{extra(3)}{after}"
+    else:
+        wrap = random.random() < 0.4
+        before, after = f'{before}{extra(3)}{"<div>" * wrap}', f'{extra(2)}{"</div>" * wrap}{extra(3)}{after}'
+        body = f'<{tag} class="{name}">{extra(2)}{body}{extra(3)}</{tag}>'
+    return before + body + after, len(before), len(before) + len(body)
 
 
 def fit_extractor(pages: DataFrame) -> BoostedTrees | None:
@@ -193,9 +220,10 @@ def fit_extractor(pages: DataFrame) -> BoostedTrees | None:
     words = np.array([w for s, _ in articles[:50] for w in re.sub(r"<[^>]*>", " ", s).split()[:400]] or ["text"])
     for source, opened in articles:
         for _ in range(DRESSES):
-            page = Page(_dress(source, opened, random, words))
+            dressed, start, end = _dress(source, opened, random, words)
+            page = Page(dressed)
             rows.append(page.features()[1:])
-            labels.append(page.labels()[1:])
+            labels.append(page.labels(start, end)[1:])
     return fit_trees(np.concatenate(rows), np.concatenate(labels))
 
 

@@ -76,6 +76,15 @@ def test_page_text(spark):
     assert html_text.fit_extractor(pages.limit(0)) is None
 
 
+def test_page_text_that_lies_directly_in_the_body(spark):
+    marked = [(i, "u", PAGE.format("article", i)) for i in range(60)]
+    loose = "<body><nav><ul><li><a href='/a'>Menu</a></ul></nav><h1>Title</h1>A first paragraph, which is long enough to read.<br><br>A second one, with <b>some</b> more words.<p>And a third one, in an element of its own.</p>A last one, again without any.<footer>&copy; us</footer></body>"
+    pages = spark.createDataFrame([*marked, (100, "u", loose), (101, "u", "Only text, no mark-up at all.")], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages, html_text.fit_extractor(pages)).collect()}
+    assert got[100].split("\n") == ["Title", "A first paragraph, which is long enough to read. A second one, with some more words.", "And a third one, in an element of its own.", "A last one, again without any."]
+    assert got[101] == "Only text, no mark-up at all."
+
+
 def test_pages_with_a_late_or_missing_article_tag(spark):
     late = PAGE.replace("<title>", "<style>" + "p {{ color: red }} " * 7_000 + "</style><title>")
     html = [late.format("article", i) for i in range(20)] + ["<script>'<article>'</script><p>No article", "<p>Cut off <article class='"]
