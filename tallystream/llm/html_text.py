@@ -212,7 +212,10 @@ def _dress(source: str, opened: re.Match, random: np.random.Generator, words: np
 def fit_extractor(pages: DataFrame) -> BoostedTrees | None:
     """Learn from at most 300 pages that mark their article, each taken whole; None if there are none."""
     marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b[^>]*>") & (F.length("html") <= LONGEST_TRAINING_PAGE))
-    sampled = [r[0] for r in marked.orderBy(F.xxhash64("html")).select("html").limit(TRAINING_PAGES).collect()]
+    # Keys are sampled first: sorting whole pages would send some of every task to the driver.
+    marked = marked.select(F.xxhash64("html").alias("key"), "html")
+    keys = [r[0] for r in marked.select("key").distinct().orderBy("key").limit(TRAINING_PAGES).collect()]
+    sampled = [r[1] for r in sorted(marked.where(F.col("key").isin(keys)).groupBy("key").agg(F.min("html")).collect())]
     articles = [(source, opened) for source in sampled if (opened := _article(source))]
     if not articles:
         return None
