@@ -10,12 +10,22 @@ from tallystream.sources.tables import read_table
 from tallystream.sources.topics import read_signal_topics, rebalance
 
 
+#: Session setting: partitions over which records are spread before they are decoded. Unset, they stay as the files deal them.
+INPUT_PARTITIONS = "spark.tallystream.inputPartitions"
+
+
+def spread(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Rows dealt out evenly to ``num_partitions``, else to as many as the session setting says, else as they are."""
+    n = num_partitions or int(rows.sparkSession.conf.get(INPUT_PARTITIONS, "0"))
+    return rebalance(rows, n) if n else rows
+
+
 def records(spark: SparkSession, tables_dir: str, topics: str | None = None, *, num_partitions: int | None = None) -> DataFrame:
-    """Raw signal records, optionally of some topics only, spread over ``num_partitions`` if given."""
+    """Raw signal records, optionally of some topics only, spread as :func:`spread` says."""
     raw = read_table(spark, tables_dir, "signal_messages")
     if topics is not None:
         raw = read_signal_topics(raw, topics)
-    return rebalance(raw, num_partitions) if num_partitions else raw
+    return spread(raw, num_partitions)
 
 
 def good_signals(spark: SparkSession, tables_dir: str, topics: str | None = None) -> DataFrame:

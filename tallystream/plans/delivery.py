@@ -16,7 +16,7 @@ from tallystream.plans.common import good_signals, profile, records
 from tallystream.plans.signals import _profile_batch_counts, hotel_signal_counts
 from tallystream.session import work_dir
 from tallystream.sinks import merge
-from tallystream.sinks.action import FileRecorder
+from tallystream.sinks.action import RowAction, act_on_rows
 from tallystream.sinks.files import read_partitions, write_partitions
 from tallystream.sinks.routing import json_request_bodies
 from tallystream.sinks.topic import FolderTopicSink, topic_messages
@@ -134,12 +134,11 @@ def delivery_reports(
     return report
 
 
-def partition_action_lines(spark: SparkSession, tables_dir: str, profile_name: str = "prod") -> DataFrame:
-    """Run a recording action on every line on the executors; return what it recorded."""
-    path = work_dir(spark, "action")
-    lines = hotel_signal_counts(spark, tables_dir, profile_name).select("batch_start_ms", "line")
-    FileRecorder(path, ("batch_start_ms", "line")).record_partitions(lines)
-    return spark.read.schema("batch_start_ms bigint, line string").json(path)
+def partition_action_lines(spark: SparkSession, tables_dir: str, profile_name: str = "prod", action: RowAction = lambda line: None) -> DataFrame:
+    """Call the caller's action for every line, on the executors; return the lines that it received."""
+    ledger = work_dir(spark, "action")
+    act_on_rows(hotel_signal_counts(spark, tables_dir, profile_name).select("batch_start_ms", "line"), action, ledger)
+    return spark.read.schema("batch_start_ms bigint, line string").parquet(ledger).drop("batch_id")
 
 
 #: Digits of yyyyMMddHHmm in a bucket's name.

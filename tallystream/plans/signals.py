@@ -22,6 +22,7 @@ from tallystream.sources.tables import read_table
 from tallystream.sources.topics import message_values as values_only
 from tallystream.sources.topics import read_signal_topics as select_topics
 from tallystream.sources.topics import rebalance, union_all
+from tallystream.streaming.runner import stamp
 
 DEFAULT_PROFILE = "prod"
 
@@ -134,12 +135,18 @@ def processing_time_stamp(spark: SparkSession, tables_dir: str, time_col: str |
 
     On a table the whole input is one batch, so one stamp is taken for the
     query (``current_timestamp`` is fixed once per query); a retry of a task
-    re-reads that same value.  ``time_col`` names a column to use instead.
+    re-reads that same value.  ``time_col`` names a time column of the records to
+    use instead: a count takes the latest time among its records.
     """
     p = profile(spark, tables_dir, DEFAULT_PROFILE)
-    c = _profile_batch_counts(spark, tables_dir, p)
-    stamp = F.col(time_col) if time_col else F.unix_millis(F.current_timestamp())
-    return c.select("batch_start_ms", "hotel", "cnt", stamp.cast("bigint").alias("epochMs"))
+    if time_col is None:
+        c = stamp(_profile_batch_counts(spark, tables_dir, p))
+    else:
+        raw = records(spark, tables_dir, p.input_topics)
+        time = F.unix_millis(time_col) if dict(raw.dtypes)[time_col].startswith("timestamp") else F.col(time_col).cast("bigint")
+        good = decode_signals(raw.withColumn("epochMs", time), on_error="drop", keep=("kafka_ts", "epochMs"))
+        c = counts.with_batch_start(good, p.batch_seconds).groupBy("batch_start_ms", "hotel").agg(F.count("*").alias("cnt"), F.max("epochMs").alias("epochMs"))
+    return c.select("batch_start_ms", "hotel", "cnt", "epochMs")
 
 
 def key_count_text(spark: SparkSession, tables_dir: str, profile_name: str = DEFAULT_PROFILE) -> DataFrame:
@@ -203,21 +210,6 @@ def hotel_counts_by_event_type(spark: SparkSession, tables_dir: str, batch_secon
     )
 
 
-def event_type_counts(
-    spark: SparkSession, tables_dir: str, batch_seconds: int = 60, job_name: str = "event-type-counter"
-) -> DataFrame:
-    """A user job: the mapper keys on position 0 (event type) instead of the hotel."""
-    keyed = decode_signals(
-        records(spark, tables_dir), on_error="drop", field_names=("event_type",), key_position=0,
-        keep=("kafka_ts",),
-    )
-    c = counts.per_batch_counts(keyed, batch_seconds, key="event_type")
-    return c.select(
-        "batch_start_ms", "event_type", "cnt",
-        render.metric_text_line(F.lit(job_name), F.lit("eventTypeCount"), render.key_count_text("event_type", "cnt")).alias("line"),
-    )
-
-
 def sliding_hotel_counts(spark: SparkSession, tables_dir: str, profile_name: str = DEFAULT_PROFILE) -> DataFrame:
     p = profile(spark, tables_dir, profile_name)
     good = good_signals(spark, tables_dir).select("kafka_ts", "hotel")
@@ -297,25 +289,6 @@ def bad_payload_counts_per_batch(spark: SparkSession, tables_dir: str, batch_sec
     return bad_reason_counts(cl, ("batch_start_ms",))
 
 
-def batch_tap_counts(spark: SparkSession, tables_dir: str, batch_seconds: int = 60) -> DataFrame:
-    """Per-batch tap metrics: rows in, good rows, distinct hotels.
-
-    On a stream the same three values are published per micro-batch as observed
-    metrics by :func:`tallystream.streaming.runner.tap`; on a table they are the
-    rows of this frame.
-    """
-    cl = classify_signals(records(spark, tables_dir).select("kafka_ts", "msg_value"))
-    cl = counts.with_batch_start(cl, batch_seconds)
-    per_key = cl.groupBy("batch_start_ms", "hotel").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNull()).alias("g")
-    )
-    return per_key.groupBy("batch_start_ms").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum("g").alias("n_good"),
-        F.count("hotel").alias("n_keys"),
-    )
-
-
 # Avro layout of a signal: record Signal { data: array of nullable string }.
 AVRO_SIGNAL_SCHEMA = (
     '{"type":"record","name":"Signal","fields":'

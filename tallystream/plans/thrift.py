@@ -24,6 +24,7 @@ from tallystream.functions.thrift_json import (
     set_of,
 )
 from tallystream.operators import counts
+from tallystream.plans.common import spread
 from tallystream.session import work_dir
 from tallystream.sources.tables import read_table
 
@@ -52,8 +53,8 @@ ID_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "kafka_ts")
 
 
 def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "thrift_messages")
-    return classify_thrift(raw.select(*ID_COLUMNS, "payload"), SIGNAL_FIELDS)
+    raw = read_table(spark, tables_dir, "thrift_messages").select(*ID_COLUMNS, "payload")
+    return classify_thrift(spread(raw), SIGNAL_FIELDS)
 
 
 def decode_thrift_signals(spark: SparkSession, tables_dir: str) -> DataFrame:

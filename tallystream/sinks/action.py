@@ -1,53 +1,35 @@
-"""Per-partition actions on the executors, and a recorder that keeps what an
-action received in files, committed once per successful task attempt."""
+"""A caller's own action on every result row, run on the executors.
 
-from __future__ import annotations
-
-import json
-import uuid
-from collections.abc import Callable, Iterable
-
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+The rows that an action has received are kept in a ledger: a table with a
+partition for each batch. Spark commits a task's part of it only if the task
+succeeds, and a retried batch replaces its partition. So the ledger holds each
+row once, even if a lost executor made the action see some of them again.
+"""
 
+from __future__ import annotations
 
-def run_partition_action(df: DataFrame, action: Callable[[Row], None]) -> None:
-    """Call ``action(row)`` for every row, partition by partition, on the
-    executors.  Nothing is collected on the driver."""
+from collections.abc import Callable, Iterable, Iterator
 
-    def run(rows: Iterable[Row]) -> None:
-        for r in rows:
-            action(r)
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, functions as F
 
-    df.foreachPartition(run)
+from tallystream.sinks.files import write_partitions
 
+RowAction = Callable[[Row], None]
 
-class FileRecorder:
-    """An action for :func:`run_partition_action` that appends each row to a
-    JSON-lines file per task attempt below ``path``.  The file is written under
-    a hidden name and renamed when the partition is done, so a failed attempt
-    leaves nothing that readers see.  ``path`` may be any filesystem URI that
-    pyarrow understands."""
 
-    def __init__(self, path: str, columns: tuple[str, ...]):
-        self.path = path.rstrip("/")
-        self.columns = columns
+def with_action(rows: DataFrame, action: RowAction) -> DataFrame:
+    """The same rows; as they are computed, ``action(row)`` is called for each, partition by partition."""
 
-    def record_partitions(self, df: DataFrame) -> None:
-        path, columns = self.path, self.columns
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in batch.to_pylist():
+                action(Row(**values))
+            yield batch
 
-        def run(rows: Iterable[Row]) -> None:
-            import pyarrow.fs as pafs
+    return rows.mapInArrow(run, rows.schema)
 
-            uri = "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
-            fs, base = pafs.FileSystem.from_uri(uri)
-            ctx = TaskContext.get()
-            name = f"part-{ctx.partitionId():05d}-{ctx.attemptNumber()}-{uuid.uuid4().hex[:8]}.json"
-            fs.create_dir(base, recursive=True)
-            tmp, final = f"{base}/_{name}", f"{base}/{name}"
-            with fs.open_output_stream(tmp) as out:
-                for r in rows:
-                    out.write((json.dumps({c: r[c] for c in columns}, ensure_ascii=False) + "\n").encode("utf-8"))
-            fs.move(tmp, final)
 
-        df.select(*columns).foreachPartition(run)
+def act_on_rows(rows: DataFrame, action: RowAction, ledger: str, batch_id: int = 0) -> None:
+    """Call ``action(row)`` for every row on the executors, and note the rows in ``ledger`` under the batch's id."""
+    write_partitions(with_action(rows, action).withColumn("batch_id", F.lit(batch_id).cast("bigint")), ledger, ["batch_id"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallystream.functions.time import floor_ms_of_ms
 from tallystream.session import ensure_checkpoint_dir
-from tallystream.sinks.files import write_partitions
+from tallystream.sinks.files import read_or_empty, write_partitions
 
 UPSERT_SCHEMA = "batch_start_ms bigint, hotel string, cnt bigint, updates int, part_hour_ms bigint"
 TOTALS_SCHEMA = (
@@ -22,21 +22,8 @@ TOTALS_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
-    return _read_or_empty(spark, path, UPSERT_SCHEMA).drop("part_hour_ms")
+    return read_or_empty(spark, path, UPSERT_SCHEMA).drop("part_hour_ms")
 
 
 def upsert_batches(spark: SparkSession, path: str, batch_counts: DataFrame) -> None:
@@ -49,7 +36,7 @@ def upsert_batches(spark: SparkSession, path: str, batch_counts: DataFrame) -> N
     incoming = batch_counts.select(
         "batch_start_ms", "hotel", "cnt", floor_ms_of_ms(F.col("batch_start_ms"), 3600).alias("part_hour_ms")
     )
-    stored = _read_or_empty(spark, path, UPSERT_SCHEMA)
+    stored = read_or_empty(spark, path, UPSERT_SCHEMA)
     hours = incoming.select("part_hour_ms").distinct()
     batches = incoming.select("batch_start_ms").distinct()
     touched = stored.join(hours, "part_hour_ms", "left_semi")
@@ -65,7 +52,7 @@ def upsert_batches(spark: SparkSession, path: str, batch_counts: DataFrame) -> N
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
-    t = _read_or_empty(spark, path, TOTALS_SCHEMA)
+    t = read_or_empty(spark, path, TOTALS_SCHEMA)
     return t.filter(F.col("kind") == "total").select("day_start_ms", "hotel", "cnt", "last_batch_ms")
 
 
@@ -78,7 +65,7 @@ def merge_daily_totals(spark: SparkSession, path: str, batch_counts: DataFrame)
     ensure_checkpoint_dir(spark)
     day = floor_ms_of_ms(F.col("batch_start_ms"), 86_400)
     incoming = batch_counts.select("batch_start_ms", "hotel", "cnt", day.alias("day_start_ms"))
-    stored = _read_or_empty(spark, path, TOTALS_SCHEMA)
+    stored = read_or_empty(spark, path, TOTALS_SCHEMA)
     days = incoming.select("day_start_ms").distinct()
     touched = stored.join(days, "day_start_ms", "left_semi")
     markers = touched.filter(F.col("kind") == "batch").select("day_start_ms", "batch_start_ms")

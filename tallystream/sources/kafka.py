@@ -72,12 +72,19 @@ def read_kafka(spark: SparkSession, options: Mapping[str, str], *, stream: bool
     )
 
 
-def starting_offsets_from_positions(positions: DataFrame) -> dict:
-    """Turn resume positions (topic, kafka_partition, position) into reader JSON.
+#: The connector's mark for the earliest offset of a partition.
+EARLIEST = -2
 
-    Positions hold one row per partition, so this is a small options value.
+
+def starting_offsets_from_positions(positions: DataFrame, partitions: Mapping[str, int]) -> dict:
+    """Turn resume positions (topic, kafka_partition, position) into the reader's starting offsets.
+
+    ``partitions`` gives the number of partitions of each subscribed topic. The
+    connector wants an offset for every one of them: a partition without a
+    position starts at its earliest offset, and positions of other topics are left out.
     """
-    out: dict[str, dict[str, int]] = {}
-    for row in positions.select("topic", "kafka_partition", "position").collect():
-        out.setdefault(row["topic"], {})[str(row["kafka_partition"])] = int(row["position"])
+    out = {topic: {str(i): EARLIEST for i in range(n)} for topic, n in partitions.items()}
+    for row in positions.select("topic", "kafka_partition", "position").collect():  # one row per partition
+        if str(row["kafka_partition"]) in out.get(row["topic"], {}):
+            out[row["topic"]][str(row["kafka_partition"])] = int(row["position"])
     return out

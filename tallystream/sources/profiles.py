@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Row, functions as F
 
 # Option defaults used when a profile leaves the option unset.
 DEFAULT_BATCH_SECONDS = 60
@@ -67,7 +67,16 @@ def load_profile(profiles: DataFrame, name: str) -> JobProfile:
     rows = profiles.filter(F.col("profile") == name).limit(2).collect()
     if len(rows) != 1:
         raise KeyError(f"profile {name!r} not found (or not unique)")
-    r = rows[0].asDict()
+    return _with_defaults(rows[0])
+
+
+def load_profiles(profiles: DataFrame) -> list[JobProfile]:
+    """Every profile, by name. The table has one row for each deployment."""
+    return [_with_defaults(row) for row in profiles.orderBy("profile").collect()]
+
+
+def _with_defaults(row: Row) -> JobProfile:
+    r = row.asDict()
     return JobProfile(
         profile=r["profile"],
         job_name=r["job_name"],
