@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallystream.functions import render
-from tallystream.functions.time import utc_digits
+from tallystream.functions.time import floor_ms, utc_digits
 from tallystream.operators import counts
 from tallystream.operators.decode import decode_signals
 from tallystream.plans.common import good_signals, profile, records
@@ -19,6 +19,7 @@ from tallystream.sinks import merge
 from tallystream.sinks.action import RowAction, act_on_rows
 from tallystream.sinks.files import read_partitions, write_partitions
 from tallystream.sinks.routing import json_request_bodies
+from tallystream.sinks.versions import read_current, replace_parts
 from tallystream.sinks.topic import FolderTopicSink, topic_messages
 from tallystream.sources.profiles import DEFAULT_BATCH_JSON, DEFAULT_ROLLUP, JobProfile
 from tallystream.sources.tables import read_table
@@ -26,6 +27,14 @@ from tallystream.sources.tables import read_table
 REQUESTS_SCHEMA = "batch_start_ms bigint, chunk int, url string, params string, body string"
 
 
+ARCHIVE_SCHEMA = (
+    "day_start_ms bigint, batch_start_ms bigint, bucket string, topic string, kafka_partition int, kafka_offset bigint, "
+    "event_type string, hotel string, guid string, time_ms string"
+)
+#: Size of the archive's files after they are merged.
+FILE_BYTES = 128 << 20
+
+
 def sink_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each profile's results go, computed over the profiles table."""
     p = read_table(spark, tables_dir, "job_profiles")
@@ -113,16 +122,16 @@ def delivery_reports(
         "batch_start_ms",
         render.metric_text_line(F.lit(p.job_name), F.lit(render.DEFAULT_METRIC), render.key_count_text("hotel", "cnt")).alias("line"),
     )
-    error, run = None, uuid.uuid4().hex
+    error, run = None, FolderTopicSink(f"{sink.path}/run={uuid.uuid4().hex}")
     try:
-        sink.write(topic_messages(lines.withColumn("run", F.lit(run)), p.output_topic, extra=("batch_start_ms", "run")))
+        run.write(topic_messages(lines, p.output_topic, extra=("batch_start_ms",)))
     except Exception as err:
         error = f"{type(err).__name__}: {err}"
     inputs = c.groupBy("batch_start_ms").agg(F.sum("cnt").alias("n_input"))
     if error is None:
         sent = (
-            spark.read.schema("topic string, key binary, value binary, batch_start_ms bigint, run string").parquet(sink.path)
-            .where(F.col("run") == run).groupBy("batch_start_ms").agg(F.count(F.lit(1)).alias("n_sent"))
+            spark.read.schema("topic string, key binary, value binary, batch_start_ms bigint").parquet(run.path)
+            .groupBy("batch_start_ms").agg(F.count(F.lit(1)).alias("n_sent"))
         )
         report = inputs.join(sent, "batch_start_ms", "left").select(
             "batch_start_ms", "n_input", F.coalesce("n_sent", F.lit(0)).cast("bigint").alias("n_sent"), F.lit(None).cast("string").alias("error")
@@ -197,6 +206,56 @@ def raw_signal_archive(spark: SparkSession, tables_dir: str, batch_id: int = 0)
     return back.select("bucket", "topic", "kafka_partition", "kafka_offset", "event_type", "hotel", "guid", "time_ms")
 
 
+def archive_batches(rows: DataFrame, path: str) -> None:
+    """Archive signals of whole arrival batches; a batch that is archived again replaces its own rows.
+
+    A day of the archive keeps the rows of its other batches.
+    """
+    spark = rows.sparkSession
+    incoming = rows.select("batch_start_ms", "day_start_ms").distinct()
+    days = [r[0] for r in incoming.select("day_start_ms").distinct().collect()]
+    kept = read_current(spark, path, ARCHIVE_SCHEMA, days).join(incoming, ["day_start_ms", "batch_start_ms"], "left_anti")
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    replace_parts(kept.unionByName(rows).repartition(tasks, "day_start_ms", "batch_start_ms"), path, "day_start_ms", dealt=True)
+
+
+def archive_files(archive: DataFrame) -> DataFrame:
+    """Data files and their bytes per day of an archive."""
+    files = archive.select("day_start_ms", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
+    return files.groupBy("day_start_ms").agg(F.count("*").alias("n_files"), F.sum("size").alias("n_bytes"))
+
+
+def compact_archive(spark: SparkSession, path: str) -> None:
+    """Merge the files of each day into as few as keep about ``FILE_BYTES`` each; readers see the old files or the new ones."""
+    archive = read_current(spark, path, ARCHIVE_SCHEMA)
+    n_files = archive_files(archive).select("day_start_ms", F.ceil(F.col("n_bytes") / FILE_BYTES).alias("n_files"))
+    slot = F.pmod(F.xxhash64("topic", "kafka_partition", "kafka_offset"), "n_files")
+    replace_parts(archive.join(n_files, "day_start_ms").repartition("day_start_ms", slot).drop("n_files"), path, "day_start_ms", dealt=True)
+
+
+def archive_compaction(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600, replay_batch_ms: int | None = None) -> DataFrame:
+    """Archive all signals by arrival batch, merge each day's files, archive one batch again; describe each day."""
+    path = work_dir(spark, "signal-archive")
+    signals = decode_signals(records(spark, tables_dir), on_error="drop")
+    rows = signals.select(
+        floor_ms("kafka_ts", 86_400).alias("day_start_ms"), floor_ms("kafka_ts", batch_seconds).alias("batch_start_ms"), utc_digits("kafka_ts", 10).alias("bucket"),
+        "topic", "kafka_partition", "kafka_offset", "event_type", "hotel", "guid", "time_ms",
+    )
+    archive_batches(rows, path)
+    before = archive_files(read_current(spark, path, ARCHIVE_SCHEMA)).select("day_start_ms", F.col("n_files").alias("n_files_before")).checkpoint()
+    compact_archive(spark, path)
+    archive = read_current(spark, path, ARCHIVE_SCHEMA)
+    after = archive_files(archive).checkpoint()
+    replay = replay_batch_ms if replay_batch_ms is not None else _middle_batch(archive)
+    archive_batches(rows.where(F.col("batch_start_ms") == F.lit(replay)), path)
+    final = read_current(spark, path, ARCHIVE_SCHEMA)
+    by_record = final.groupBy("day_start_ms", "topic", "kafka_partition", "kafka_offset").agg(F.count("*").alias("n"))
+    n_records = by_record.groupBy("day_start_ms").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_records"))
+    n_hotels = final.select("day_start_ms", "hotel").distinct().groupBy("day_start_ms").agg(F.count("*").alias("n_hotels"))
+    facts = n_records.join(n_hotels, "day_start_ms").join(before, "day_start_ms").join(after, "day_start_ms")
+    return facts.select("day_start_ms", "n_rows", "n_records", "n_hotels", "n_files_before", "n_files", "n_bytes")
+
+
 def upsert_batch_counts(spark: SparkSession, tables_dir: str, batch_seconds: int = 60, replay_batch_ms: int | None = None) -> DataFrame:
     """Merge all batches into the keyed table, replay one, return the table."""
     good = good_signals(spark, tables_dir).select("kafka_ts", "hotel")

@@ -1,11 +1,8 @@
-"""Keyed metric tables kept current by merging batches into Parquet partitions.
+"""Keyed metric tables kept current by merging batches into them.
 
-Without a table format, a merge is copy-on-write at partition granularity:
-read the partitions the incoming batches touch (partition pruning keeps the
-read small), compute their new content, cut the lineage with ``checkpoint()``
-and overwrite exactly those partitions with dynamic partition overwrite.  One
-Spark job writes both the data and the record of merged batches, so they
-commit together.
+A merge reads the partitions that the incoming batches touch, computes their new
+content and puts it in their place in one step (:mod:`tallystream.sinks.versions`).
+A reader sees the table before or after a merge, never in between.
 """
 
 from __future__ import annotations
@@ -13,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallystream.functions.time import floor_ms_of_ms
-from tallystream.session import ensure_checkpoint_dir
-from tallystream.sinks.files import read_or_empty, write_partitions
+from tallystream.sinks.versions import read_current, replace_parts
 
 UPSERT_SCHEMA = "batch_start_ms bigint, hotel string, cnt bigint, updates int, part_hour_ms bigint"
 TOTALS_SCHEMA = (
@@ -23,7 +19,7 @@ TOTALS_SCHEMA = (
 
 
 def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, UPSERT_SCHEMA).drop("part_hour_ms")
+    return read_current(spark, path, UPSERT_SCHEMA).drop("part_hour_ms")
 
 
 def upsert_batches(spark: SparkSession, path: str, batch_counts: DataFrame) -> None:
@@ -32,14 +28,12 @@ def upsert_batches(spark: SparkSession, path: str, batch_counts: DataFrame) -> N
     Every row of an incoming batch_start_ms replaces all stored rows of that
     batch; ``updates`` counts how many times a key's row has been written.
     """
-    ensure_checkpoint_dir(spark)
     incoming = batch_counts.select(
         "batch_start_ms", "hotel", "cnt", floor_ms_of_ms(F.col("batch_start_ms"), 3600).alias("part_hour_ms")
     )
-    stored = read_or_empty(spark, path, UPSERT_SCHEMA)
-    hours = incoming.select("part_hour_ms").distinct()
+    hours = [r[0] for r in incoming.select("part_hour_ms").distinct().collect()]
     batches = incoming.select("batch_start_ms").distinct()
-    touched = stored.join(hours, "part_hour_ms", "left_semi")
+    touched = read_current(spark, path, UPSERT_SCHEMA, hours)
     kept = touched.join(batches, "batch_start_ms", "left_anti")
     previous = touched.select("batch_start_ms", "hotel", F.col("updates").alias("old_updates"))
     written = incoming.join(previous, ["batch_start_ms", "hotel"], "left").select(
@@ -47,12 +41,11 @@ def upsert_batches(spark: SparkSession, path: str, batch_counts: DataFrame) -> N
         (F.coalesce(F.col("old_updates"), F.lit(0)) + 1).cast("int").alias("updates"),
         "part_hour_ms",
     )
-    result = kept.select(*written.columns).unionByName(written).checkpoint(eager=True)
-    write_partitions(result, path, ["part_hour_ms"])
+    replace_parts(kept.select(*written.columns).unionByName(written), path, "part_hour_ms")
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
-    t = read_or_empty(spark, path, TOTALS_SCHEMA)
+    t = read_current(spark, path, TOTALS_SCHEMA)
     return t.filter(F.col("kind") == "total").select("day_start_ms", "hotel", "cnt", "last_batch_ms")
 
 
@@ -62,12 +55,9 @@ def merge_daily_totals(spark: SparkSession, path: str, batch_counts: DataFrame)
     A batch already merged is ignored.  Each day partition stores its totals
     and the ids of the batches merged into it, written in the same job.
     """
-    ensure_checkpoint_dir(spark)
     day = floor_ms_of_ms(F.col("batch_start_ms"), 86_400)
     incoming = batch_counts.select("batch_start_ms", "hotel", "cnt", day.alias("day_start_ms"))
-    stored = read_or_empty(spark, path, TOTALS_SCHEMA)
-    days = incoming.select("day_start_ms").distinct()
-    touched = stored.join(days, "day_start_ms", "left_semi")
+    touched = read_current(spark, path, TOTALS_SCHEMA, [r[0] for r in incoming.select("day_start_ms").distinct().collect()])
     markers = touched.filter(F.col("kind") == "batch").select("day_start_ms", "batch_start_ms")
     fresh = incoming.join(markers, ["day_start_ms", "batch_start_ms"], "left_anti")
     fresh_totals = fresh.groupBy("day_start_ms", "hotel").agg(
@@ -90,5 +80,4 @@ def merge_daily_totals(spark: SparkSession, path: str, batch_counts: DataFrame)
         "batch_start_ms",
         "day_start_ms",
     )
-    result = totals.unionByName(new_markers).checkpoint(eager=True)
-    write_partitions(result, path, ["day_start_ms"])
+    replace_parts(totals.unionByName(new_markers), path, "day_start_ms")

@@ -88,3 +88,16 @@ def test_delivery_report_leaves_out_earlier_runs(spark, tmp_path):
     sink = D.FolderTopicSink(str(tmp_path / "topics"))
     first, second = (D.delivery_reports(spark, data_dir("odd"), sink=sink).orderBy("batch_start_ms").collect() for _ in range(2))
     assert first == second and len(first) > 0
+
+
+def test_console_prints_each_frame(spark, capfd):
+    import time
+
+    from tallystream.sinks.console import print_frames
+
+    print_frames(spark.createDataFrame([("result=4\nfrm1",), ("result=4\nfrm2",)], "frame string"))
+    printed, until = "", time.time() + 20
+    while not ("frm1" in printed and "frm2" in printed) and time.time() < until:  # executors' output arrives a little later
+        printed += "".join(capfd.readouterr())
+        time.sleep(0.1)
+    assert "result=4\nfrm1\n" in printed and "result=4\nfrm2\n" in printed
