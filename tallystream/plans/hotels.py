@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tallystream.functions.thrift_json import decoded_columns
 from tallystream.functions.time import event_millis
 from tallystream.operators import counts
+from tallystream.operators.related import most_shared
 from tallystream.plans.common import good_signals
 from tallystream.plans.thrift import SIGNAL_FIELDS, classified
 from tallystream.session import ensure_checkpoint_dir
@@ -34,7 +37,7 @@ def hotel_booking_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     time at which the guest had done the step before.
     """
     ensure_checkpoint_dir(spark)
-    signals = good_signals(spark, tables_dir).select("hotel", "guid", F.lower("event_type").alias("step"), event_millis("time_ms").alias("t"))
+    signals = good_signals(spark, tables_dir).select("hotel", "guid", F.translate("event_type", ascii_uppercase, ascii_lowercase).alias("step"), event_millis("time_ms").alias("t"))
     signals = signals.where("guid is not null and t is not null and step in ('hotel_view', 'rate_click', 'booking')")
     done = signals.distinct().checkpoint(eager=True)
 
@@ -52,6 +55,12 @@ def hotel_booking_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reached.groupBy("hotel").agg(*[F.count_if(F.col("step") == s).alias(f"n_{s}") for s in ("viewed", "clicked", "booked")])
 
 
+def related_hotels(spark: SparkSession, tables_dir: str, top: int = 5, least: int = 2) -> DataFrame:
+    """For each hotel the other hotels that share the most guests with it, for "guests also looked at" suggestions."""
+    shared = most_shared(good_signals(spark, tables_dir), "hotel", "guid", top, least)
+    return shared.withColumnsRenamed({"related": "related_hotel", "n": "n_guests"})
+
+
 def hotel_counts_across_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals per hotel id and UTC day in the JSON and the Thrift feed together.
 

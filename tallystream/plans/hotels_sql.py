@@ -21,3 +21,13 @@ b AS (SELECT DISTINCT hotel, guid FROM e JOIN c USING (hotel, guid) WHERE step =
 SELECT v.hotel, count(*) AS n_viewed, count(c.guid) AS n_clicked, count(b.guid) AS n_booked
 FROM v LEFT JOIN c USING (hotel, guid) LEFT JOIN b USING (hotel, guid) GROUP BY v.hotel
 """
+
+RELATED_HOTELS = CLASSIFIED_SIGNALS + """
+, v AS (SELECT DISTINCT hotel, guid FROM good WHERE guid IS NOT NULL),
+n AS (
+  SELECT a.hotel, b.hotel AS related_hotel, count(*) AS n_guests
+  FROM v a JOIN v b ON a.guid = b.guid AND a.hotel <> b.hotel GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT hotel, row_number() OVER (PARTITION BY hotel ORDER BY n_guests DESC, related_hotel)::INTEGER AS rank, related_hotel, n_guests
+FROM n QUALIFY rank <= 5
+"""

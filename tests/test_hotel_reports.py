@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystream.functions.thrift_json import decoded_columns
+from tallystream.operators import related
 from tallystream.plans import hotels as H
 from tallystream.plans import hotels_sql as Q
 from tallystream.plans.common import good_signals
@@ -13,7 +14,7 @@ from tallystream.plans.thrift import SIGNAL_FIELDS, classified
 from tests.support import assert_same_rows, data_dir, duck
 
 
-@pytest.mark.parametrize("job,sql", [(H.trending_hotels, Q.TRENDING_HOTELS), (H.hotel_booking_funnel, Q.HOTEL_BOOKING_FUNNEL)], ids=["trending", "funnel"])
+@pytest.mark.parametrize("job,sql", [(H.trending_hotels, Q.TRENDING_HOTELS), (H.hotel_booking_funnel, Q.HOTEL_BOOKING_FUNNEL), (H.related_hotels, Q.RELATED_HOTELS)], ids=["trending", "funnel", "related"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_report_matches_reference_sql(spark, folder, job, sql):
     d = data_dir(folder)
@@ -35,3 +36,22 @@ def test_counts_across_feeds(spark, folder):
     expected = {(*k, by_json[k], by_thrift[k]) for k in by_json | by_thrift}
     rows = [tuple(r) for r in H.hotel_counts_across_feeds(spark, d).collect()]
     assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_related_keys_of_a_member_with_very_many(spark, monkeypatch):
+    """Made up: one member has every key; 40 others have two keys each."""
+    monkeypatch.setattr(related, "TILE_KEYS", 50)
+    rows = [(f"k{i:03d}", "all") for i in range(300)] + [(f"k{i + j * 7:03d}", f"m{i}") for i in range(40) for j in (0, 1)]
+    rows += [("k001", "all"), (None, "all"), ("k001", None)]
+    found = {}
+    for r in related.most_shared(spark.createDataFrame(rows, "key string, member string"), "key", "member", 3, 1).collect():
+        found.setdefault(r["key"], []).append((r["rank"], r["related"], r["n"]))
+    members = collections.defaultdict(set)
+    for key, member in rows:
+        if key and member:
+            members[key].add(member)
+    for key in members:
+        best = sorted((-len(members[key] & members[o]), o) for o in members if o != key)[:3]
+        assert sorted(found[key]) == [(i + 1, o, -n) for i, (n, o) in enumerate(best)]
+    empty = spark.createDataFrame([], "key string, member string")
+    assert related.most_shared(empty, "key", "member", 3, 1).collect() == []
