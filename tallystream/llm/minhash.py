@@ -9,8 +9,9 @@ a whole band of bins share a bucket.
 
 A bucket proposes a star: its smallest member with every other one. Links are
 confirmed on full sets and joined into components. Buckets whose members then
-still lie in several components are finished exactly: blocks of their sets
-are compared with each other inside tasks, and only confirmed links come out.
+still lie in several components are finished exactly. The members outside
+the bucket's largest component are compared with all others, block by block,
+and only confirmed links come out.
 """
 
 from __future__ import annotations
@@ -118,11 +119,21 @@ def _finish_cell(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _finish(members: DataFrame, components: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that the stars missed, from buckets whose members lie in several components."""
+    """Links that the stars missed, from buckets whose members lie in several components.
+
+    Members of a bucket's largest component need no comparison with each other: they
+    meet only the rest, which has few members once a star has linked a group.
+    """
     placed = members.where("size > 2").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    blocks = placed.join(open_buckets, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    cells = blocks.select("bucket", "node", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select("*", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"))
+    held = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = held.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    in_blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    open_buckets = largest.where("main.n < n").select("bucket", F.col("main.component").alias("main"), in_blocks(F.col("main.n")).alias("near"), in_blocks(F.col("n") - F.col("main.n")).alias("far"))
+    blocks = placed.join(open_buckets, "bucket").withColumn("is_main", F.col("component") == F.col("main"))
+    part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    blocks = blocks.withColumn("block", F.when(F.col("is_main"), part("near")).otherwise(F.col("near") + part("far")))
+    meets = F.sequence(F.when(F.col("is_main"), F.col("near")).otherwise(0), F.col("near") + F.col("far") - 1)
+    cells = blocks.select("bucket", "node", "component", "block", F.explode(meets).alias("other")).select("*", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"))
     full = cells.join(classes.select("node", "bins"), "node").join(sets, "node")
     return full.groupBy("bucket", "row", "col").applyInPandas(_finish_cell, "a long, b long")
 
