@@ -41,7 +41,11 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(json.dumps(settings))
         special = [t for t in settings.get("added_tokens", []) if t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"])]
         self.mark = (special[-1]["content"], special[-1]["id"]) if special else None
-        self.ids: dict[bytes, bytes] = {}
+        self.tokens = {number: token for token, number in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        #: Without a decoder of its own, a tokenizer decodes ids to their tokens, with a space between them.
+        self.spaced = settings.get("decoder") is None
+        #: Ids of each known chunk, and what they decode to.
+        self.known: dict[bytes, tuple[bytes, str]] = {}
         self.safe: dict[int, bool] = {}
 
     def plain(self, texts: list[str]) -> list[list[int]]:
@@ -95,10 +99,10 @@ class ChunkEncoder:
                 safe &= kinds != kind
         return starts[safe]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
+        """Ids of each text as little-endian unsigned 32-bit integers, and the decoded texts."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         encoded = [t.encode() for t in texts]
         data = b"\n".join(encoded)
         cuts, chunked, start = self.cuts(data), [], 0
@@ -107,9 +111,14 @@ class ChunkEncoder:
             inner = cuts[np.searchsorted(cuts, start, side="right") : np.searchsorted(cuts, end)].tolist()
             chunked.append([data[a:b] for a, b in zip([start, *inner], [*inner, end], strict=True)])
             start = end + 1
-        new = list({c for chunks in chunked for c in chunks}.difference(self.ids))
-        self.ids.update(zip(new, self.apart([c.decode() for c in new]), strict=True))
-        return [b"".join([self.ids[c] for c in chunks]) for chunks in chunked]
+        new = list({c for chunks in chunked for c in chunks}.difference(self.known))
+        for chunk, ids in zip(new, self.apart([c.decode() for c in new]), strict=True):
+            self.known[chunk] = ids, " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())) if self.spaced else ""
+        found = [[self.known[c] for c in chunks] for chunks in chunked]
+        ids = [b"".join([i for i, _ in parts]) for parts in found]
+        if self.spaced:
+            return ids, [" ".join([d for i, d in parts if i]) for parts in found]
+        return ids, self.tokenizer.decode_batch([np.frombuffer(i, dtype="<u4").tolist() for i in ids], skip_special_tokens=False)
 
 
 @lru_cache(maxsize=2)
@@ -133,8 +142,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for pdf in batches:
             for at in range(0, len(pdf), 500):
                 part = pdf.iloc[at : at + 500]
-                ids = encoder.encode([t or "" for t in part["text"]])
-                decoded = encoder.tokenizer.decode_batch([np.frombuffer(i, dtype="<u4").tolist() for i in ids], skip_special_tokens=False)
+                ids, decoded = encoder.encode([t or "" for t in part["text"]])
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "decoded": decoded})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(encode, "doc_id long, ids binary, decoded string")
