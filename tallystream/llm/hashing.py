@@ -2,17 +2,21 @@
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
 feed and carriage return. Its hash is a polynomial in its bytes, so all words
-of a slice come from one running sum.
+of a slice come from one running sum. Long words, for which equal
+polynomials are easy to make up, are hashed one by one with BLAKE2.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 
 #: Bytes hashed at once; a longer text is cut at the end of a word.
 SLICE_BYTES = 1 << 18
+#: Bytes of the longest word that is hashed as a polynomial.
+SHORT_WORD = 256
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -61,7 +65,11 @@ def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 def _hash_slice(data: np.ndarray) -> np.ndarray:
     space = np.concatenate(([True], _IS_SPACE[data], [True]))
     edges = np.flatnonzero(space[1:] != space[:-1])
-    return range_hashes(prefix_sums(BYTE_VALUES[data]), edges[::2], edges[1::2])
+    start, end = edges[::2], edges[1::2]
+    out = range_hashes(prefix_sums(BYTE_VALUES[data]), start, end)
+    for i in np.flatnonzero(end - start > SHORT_WORD).tolist():
+        out[i] = int.from_bytes(blake2b(data[start[i] : end[i]].tobytes(), digest_size=8).digest())
+    return out
 
 
 def word_hashes(text: bytes) -> np.ndarray:

@@ -36,7 +36,7 @@ _PLACE = np.uint64((1 << 20) - 1)
 class Passages:
     """What repeats: windows of so many units, the anchor's length, and how a text is read and indexed.
 
-    ``units`` gives a text's units (bytes, or 32-bit hashes of words).
+    ``units`` gives a text's units (bytes, or hashes of words).
     ``repeated`` takes concatenated segments with their bounds and marks the
     window starts that occur elsewhere.
     """

@@ -84,7 +84,8 @@ def repeated_windows(text: np.ndarray, start: np.ndarray, end: np.ndarray, windo
 
 
 def _words(text: str | None) -> np.ndarray:
-    return (word_hashes((text or "").encode()) >> np.uint64(32)).astype(np.uint32)
+    """Words as numbers of 62 bits, so that no two words of a corpus are taken for one another."""
+    return (word_hashes((text or "").encode()) >> np.uint64(2)).astype(np.int64)
 
 
 REPEATED_WORDS = Passages(window=WINDOW_WORDS, gram=6, units=_words, repeated=repeated_windows)

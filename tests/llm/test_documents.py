@@ -143,3 +143,14 @@ def test_fingerprints_add_and_subtract_paragraphs(spark):
 @pytest.mark.parametrize("tool", [minhash.near_duplicates, suffixes.remove_repeated_bytes, word_index.remove_repeated_words, fingerprint.edited_fingerprints])
 def test_empty_table(docs, tool):
     assert tool(docs.limit(0)).count() == 0
+
+
+def test_different_words_are_never_taken_for_one_another(spark):
+    """Made up: these pairs of words agree in 32 bits of their hash, or in a polynomial of their letters."""
+    flips = ["a", "b"]
+    for _ in range(10):
+        flips = [flips[0] + flips[1], flips[1] + flips[0]]
+    for left, right in (("item89355", "item186421"), flips):
+        frame = [f"w{i}" for i in range(17)]
+        texts = [" ".join([*frame, word, *frame]) for word in (left, right)]
+        assert [r.n_removed for r in word_index.remove_repeated_words(documents(spark, texts)).collect()] == [0, 0]
