@@ -28,6 +28,8 @@ LEAST_OF_EACH = 20
 #: A text is rejected below this share of the lowest cosine that 99.5 % of a language's sample reach.
 REJECT_SHARE = 0.3
 UNDETERMINED = "und"
+#: Texts whose dense vectors a worker holds at once.
+AT_ONCE = 128
 
 
 def trigram_counts(texts: list[str]) -> np.ndarray:
@@ -88,8 +90,8 @@ def _cluster(vectors: np.ndarray) -> np.ndarray:
 def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros(DIMENSIONS, dtype=np.int64)
     for pdf in batches:
-        for at in range(0, len(pdf), 500):
-            counts += (trigram_counts(pdf["text"].iloc[at : at + 500].tolist()) > 0).sum(axis=0)
+        for at in range(0, len(pdf), AT_ONCE):
+            counts += (trigram_counts(pdf["text"].iloc[at : at + AT_ONCE].tolist()) > 0).sum(axis=0)
     yield pd.DataFrame({"trigram": np.arange(DIMENSIONS), "docs": counts})
 
 
@@ -111,8 +113,10 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            vectors = _scaled(np.log1p(trigram_counts(pdf["text"].tolist())) * weights).astype(np.float16)
-            yield pd.DataFrame({"lang": pdf["lang"], "vector": [v.tobytes() for v in vectors]})
+            for at in range(0, len(pdf), AT_ONCE):
+                part = pdf.iloc[at : at + AT_ONCE]
+                vectors = _scaled(np.log1p(trigram_counts(part["text"].tolist())) * weights).astype(np.float16)
+                yield pd.DataFrame({"lang": part["lang"], "vector": [v.tobytes() for v in vectors]})
 
     # Copies of a text are drawn together, so each text counts once.
     key = F.xxhash64("text").alias("key")
@@ -146,8 +150,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for at in range(0, len(pdf), 500):
-                part = pdf.iloc[at : at + 500]
+            for at in range(0, len(pdf), AT_ONCE):
+                part = pdf.iloc[at : at + AT_ONCE]
                 known = part["lettered"].to_numpy(dtype=bool) & (broadcast.value is not None)
                 lang, score, accepted = np.full(len(part), UNDETERMINED, dtype=object), np.zeros(len(part)), np.zeros(len(part), dtype=bool)
                 if known.any():
