@@ -123,7 +123,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     The edited text has its last quarter replaced by the start of the next
     document, as many code points or all there are. Returns (doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next). A
-    null text counts as empty; a table of one document has itself as next.
+    null text counts as empty; a table of one document has itself as next, and
+    an empty table gives no rows. Ids must be unique: rows that share a doc_id are merged.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = F.length("text")

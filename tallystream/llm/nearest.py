@@ -68,7 +68,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     ``vectors`` has vec_id and embedding; ``is_query`` picks the queries.
     Every other row is a candidate. Ties go to the smaller vec_id. Vectors that are
     null, all zero, or hold a null or non-finite component take no part, and
-    only vectors of one length are compared. Further columns are ignored.
+    only vectors of one length are compared. A repeated row is a candidate of its
+    own, so its vec_id can be found twice. Further columns are ignored, and an empty table gives no rows.
     """
     x = F.col("embedding")
     usable = x.isNotNull() & F.forall(x, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False))) & F.exists(x, lambda v: v != 0)

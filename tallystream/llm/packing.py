@@ -93,7 +93,8 @@ def pack_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     offset), one row per piece: tokens start .. start + length of the document
     lie at the offset of the sequence, without gaps. Each document ends with
     token 1. A null text counts as empty. An empty table gives no
-    rows; further columns are ignored.
+    rows; further columns are ignored. Ids must be unique: the pieces of repeated rows
+    can get the same offset.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
