@@ -1,5 +1,7 @@
 """Search, language, page text and url filters: brute force, held-out accuracy and planted cases."""
 
+import collections
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +108,48 @@ def test_url_rules_and_ranks(spark):
     assert got[3].verdict == got[4].verdict == "allow" and got[4].trust > 0
     assert [(got[i].host, got[i].path, got[i].verdict) for i in (5, 6)] == [("", "", "allow")] * 2
     assert got[7]["rule"] == "example.org/en/1" and got[8]["rule"] is None
+
+
+def _plain_ranks(links, seeds):
+    """PageRank by plain sums over a dictionary of weighted links, until nothing changes."""
+    total = sum(seeds.values())
+    start = {h: m / total for h, m in seeds.items()}
+    out = collections.Counter()
+    for (source, _), weight in links.items():
+        out[source] += weight
+    ranks = dict(start)
+    for _ in range(400):
+        new = collections.Counter({h: (1 - hosts.DAMPING) * m for h, m in start.items()})
+        for (source, target), weight in links.items():
+            new[target] += hosts.DAMPING * ranks.get(source, 0.0) * weight / out[source]
+        ranks = new
+    return ranks
+
+
+def test_ranks_settle_in_a_long_chain_and_match_plain_sums(spark):
+    """Made up: ten hosts link in a row to a blocked one, others form a ring with a trusted host; some links leave out the scheme."""
+    links = collections.Counter({("h1.net", "shop.com"): 1, ("ring1.net", "good.org"): 2, ("good.org", "ring2.net"): 1, ("ring2.net", "ring1.net"): 3, ("ring2.net", "h2.net"): 1})
+    links.update({(f"h{i}.net", f"h{i - 1}.net"): 1 for i in range(2, 11)})
+    html = collections.defaultdict(str)
+    for (source, target), n in links.items():
+        html[source] += f"<a rel=x href='{'//' if n == 1 else 'HTTPS://'}{target.upper()}/p'>x</a> <a href='/own'>y</a>" * n
+    urls = {"shop.com": "http://shop.com/de/", "good.org": "http://good.org/"}
+    rows = [(i, urls.get(h, f"http://{h}/"), html[h]) for i, h in enumerate(sorted({h for pair in links for h in pair}))]
+    got = {r.host: r for r in hosts.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    trust = _plain_ranks(links, {"good.org": 1})
+    distrust = _plain_ranks({(b, a): n for (a, b), n in links.items()}, {"shop.com": 1})
+    assert len(got) == len(rows) and all(got[f"h{i}.net"].verdict == "block" for i in range(3, 11))
+    for host, r in got.items():
+        assert (r.trust, r.distrust) == pytest.approx((trust.get(host, 0.0), distrust.get(host, 0.0)), abs=2 * hosts.SETTLED)
+        if r["rule"] is None:
+            assert r.verdict == ("block" if distrust.get(host, 0) > hosts.THRESHOLD * trust.get(host, 0) else "allow")
+
+
+def test_parents_of_hosts(spark):
+    """Made up: a host is tied to each domain it lies in, but neither to its top-level domain nor, for an address of digits, to anything."""
+    names = ["a.b.c.com", "x.com", "com", "10.0.0.1", "10.0.0.1:80", "a." * 200 + "com", ""]
+    pages = spark.createDataFrame([(n, None) for n in names], "host string, html string")
+    ties = {(r.source, r.target) for r in hosts.host_links(pages).collect()}
+    up = {("a.b.c.com", "b.c.com"), ("b.c.com", "c.com")}
+    assert ties == up | {(b, a) for a, b in up}
+    assert hosts.judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
