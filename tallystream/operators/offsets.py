@@ -30,20 +30,20 @@ def producer_retries(records: DataFrame, *, bucket_width: int = 1 << 20) -> Data
     """Records whose key and value repeat the previous record of their partition.
 
     Works on distinct records.  The previous record is the one with the next
-    lower offset present; keys compare null-safe, values byte for byte, and a
-    null value is never a retry.  Output ``topic, kafka_partition,
+    lower offset present; keys compare null-safe, values by length and 256-bit
+    hash, so that no payload has to be sorted, and a null value is never a retry.  Output ``topic, kafka_partition,
     kafka_offset, prev_offset``; a chain of retries gives one row per link.
     """
     # Copies of a record share an offset and are identical, so the ordered
     # window drops them itself: no separate de-duplication shuffle.
+    content = F.when(F.col("msg_value").isNotNull(), F.struct(F.octet_length("msg_value"), F.unhex(F.sha2("msg_value", 256)))).alias("content")
     prev = with_previous(
-        records.select(*RECORD_ID, "msg_key", "msg_value"), PARTITION_ID, "kafka_offset", ("msg_key", "msg_value"),
+        records.select(*RECORD_ID, "msg_key", content), PARTITION_ID, "kafka_offset", ("msg_key", "content"),
         bucket_width=bucket_width, drop_repeats=True,
     )
     is_retry = (
-        F.col("msg_value").isNotNull()
-        & F.col("prev_kafka_offset").isNotNull()
-        & (F.col("msg_value") == F.col("prev_msg_value"))
+        F.col("prev_kafka_offset").isNotNull()
+        & (F.col("content") == F.col("prev_content"))
         & F.col("msg_key").eqNullSafe(F.col("prev_msg_key"))
     )
     return prev.filter(is_retry).select(*RECORD_ID, F.col("prev_kafka_offset").alias("prev_offset"))

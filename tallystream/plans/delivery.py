@@ -285,3 +285,22 @@ def _middle_batch(batch_counts: DataFrame) -> int:
     batches = batch_counts.select("batch_start_ms").distinct()
     row = batches.select(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_start_ms)").alias("m")).first()
     return int(row["m"])
+
+
+def audit_published_counts(published: DataFrame, counted: DataFrame, job_name: str) -> DataFrame:
+    """List every hotel and batch whose published line was lost, repeated or wrong.
+
+    ``published`` has ``batch_start_ms, line`` as read from the output topic,
+    ``counted`` a recount ``batch_start_ms, hotel, cnt``. A hotel may hold
+    commas and line feeds, so the count is what follows a line's last comma.
+    Lines of other jobs or metrics are left out.
+    """
+    before = render.metric_text_line(F.lit(job_name), F.lit(render.DEFAULT_METRIC), F.lit(""))
+    data = F.substring("line", F.length(before) + 1, F.length("line"))
+    lines = published.where(F.col("line").startswith(before)).select("batch_start_ms", data.alias("data"))
+    n = F.substring_index("data", ",", -1)
+    lines = lines.select("batch_start_ms", F.expr("left(data, length(data) - length(substring_index(data, ',', -1)) - 1)").alias("hotel"), n.cast("bigint").alias("n"))
+    found = lines.groupBy("batch_start_ms", "hotel").agg(F.count("*").alias("n_lines"), F.sum("n").alias("published_cnt"))
+    both = counted.select("batch_start_ms", "hotel", "cnt").join(found, ["batch_start_ms", "hotel"], "full").fillna(0, ["cnt", "n_lines", "published_cnt"])
+    finding = F.when(F.col("n_lines") == 0, "lost").when(F.col("cnt") == 0, "extra").when(F.col("n_lines") > 1, "repeated").when(F.col("cnt") != F.col("published_cnt"), "wrong")
+    return both.select("batch_start_ms", "hotel", "cnt", "n_lines", "published_cnt", finding.alias("finding")).where("finding is not null")

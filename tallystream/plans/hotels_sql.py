@@ -31,3 +31,11 @@ n AS (
 SELECT hotel, row_number() OVER (PARTITION BY hotel ORDER BY n_guests DESC, related_hotel)::INTEGER AS rank, related_hotel, n_guests
 FROM n QUALIFY rank <= 5
 """
+
+UNBOOKED_RATE_CLICKS = CLASSIFIED_SIGNALS + """
+, e AS (SELECT hotel, guid, translate(event_type, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS step, time_ms::BIGINT AS t
+        FROM good WHERE guid IS NOT NULL AND regexp_full_match(time_ms, '[0-9]{13}'))
+SELECT DISTINCT guid, hotel, t AS click_ms FROM e c
+WHERE step = 'rate_click' AND t + 86400000 <= (SELECT max(t) FROM e)
+  AND NOT EXISTS (SELECT 1 FROM e b WHERE b.step = 'booking' AND b.guid = c.guid AND b.t >= c.t AND b.t < c.t + 86400000)
+"""

@@ -64,42 +64,42 @@ FROM classified GROUP BY ALL
 
 # Profile 'prod': topics lodging.signals and lodging.signals.mobile, 1-second
 # batches, job name lodging-signal-counter.
-_PROD = """
+PROD_COUNTS = """
 , prod AS (
   SELECT (ts_us // 1000000) * 1000 AS batch_start_ms, hotel, count(*) AS cnt
   FROM good WHERE topic IN ('lodging.signals', 'lodging.signals.mobile') GROUP BY ALL
 )
 """
 
-HOTEL_SIGNAL_COUNTS = CLASSIFIED_SIGNALS + _PROD + """
+HOTEL_SIGNAL_COUNTS = CLASSIFIED_SIGNALS + PROD_COUNTS + """
 SELECT batch_start_ms, hotel, cnt,
        'JobName=lodging-signal-counter, Metric=messageCount, Count=' || hotel || ',' || cnt AS line
 FROM prod
 """
 
-METRIC_RECORDS = CLASSIFIED_SIGNALS + _PROD + """
+METRIC_RECORDS = CLASSIFIED_SIGNALS + PROD_COUNTS + """
 SELECT 'messageCount' AS metric, hotel || ',' || cnt AS data, 'lodging-signal-counter' AS jobName,
        batch_start_ms AS epochMs FROM prod
 """
 
-KEY_COUNT_TEXT = CLASSIFIED_SIGNALS + _PROD + """
+KEY_COUNT_TEXT = CLASSIFIED_SIGNALS + PROD_COUNTS + """
 SELECT batch_start_ms, hotel, hotel || ',' || cnt AS data FROM prod
 """
 
-METRIC_TEXT_LINES = CLASSIFIED_SIGNALS + _PROD + """
+METRIC_TEXT_LINES = CLASSIFIED_SIGNALS + PROD_COUNTS + """
 SELECT batch_start_ms AS epochMs,
        'JobName=lodging-signal-counter, Metric=messageCount, Count=' || hotel || ',' || cnt AS line FROM prod
 """
 
-METRIC_CSV_LINES = CLASSIFIED_SIGNALS + _PROD + """
+METRIC_CSV_LINES = CLASSIFIED_SIGNALS + PROD_COUNTS + """
 SELECT batch_start_ms AS epochMs, 'lodging-signal-counter, messageCount, ' || hotel || ',' || cnt AS line FROM prod
 """
 
-DEFAULT_RENDERINGS = CLASSIFIED_SIGNALS + _PROD + """
+DEFAULT_RENDERINGS = CLASSIFIED_SIGNALS + PROD_COUNTS + """
 SELECT batch_start_ms AS epochMs, batch_start_ms::VARCHAR AS csv, 'epochMs=' || batch_start_ms AS line FROM prod
 """
 
-CONSOLE_FRAMES = CLASSIFIED_SIGNALS + _PROD + """
+CONSOLE_FRAMES = CLASSIFIED_SIGNALS + PROD_COUNTS + """
 SELECT batch_start_ms AS epochMs,
        'result=' || length(l) || chr(10) || l AS frame
 FROM (SELECT batch_start_ms, 'lodging-signal-counter, messageCount, ' || hotel || ',' || cnt AS l FROM prod)
@@ -179,14 +179,14 @@ HOTEL_TOPIC_MIX = CLASSIFIED_SIGNALS + """
 SELECT day_start_ms, hotel, topic, cnt, cnt / sum(cnt) OVER (PARTITION BY day_start_ms, hotel) AS share FROM c
 """
 
-METRIC_JSON_RECORDS = CLASSIFIED_SIGNALS + _PROD + """
+METRIC_JSON_RECORDS = CLASSIFIED_SIGNALS + PROD_COUNTS + """
 SELECT batch_start_ms AS epochMs,
        json_object('metric', 'messageCount', 'data', hotel || ',' || cnt, 'jobName', 'lodging-signal-counter',
                    'epochMs', batch_start_ms)::VARCHAR AS body
 FROM prod
 """
 
-JSON_ARRAY_BATCHES = CLASSIFIED_SIGNALS + _PROD + """
+JSON_ARRAY_BATCHES = CLASSIFIED_SIGNALS + PROD_COUNTS + """
 , recs AS (
   SELECT batch_start_ms AS epochMs, hotel,
          json_object('metric', 'messageCount', 'data', hotel || ',' || cnt, 'jobName', 'lodging-signal-counter',

@@ -97,3 +97,13 @@ def test_console_prints_each_frame(spark, capsys):
     print_rows("frame", frames.collect())  # what each executor runs on its partitions
     assert capsys.readouterr().out == "".join(r["frame"] + "\n" for r in frames.collect()) != ""
     print_frames(frames.limit(2))
+
+
+def test_audit_of_published_counts(spark):
+    """Made up: hotels with a comma, a line feed and no name; one line of another job."""
+    head = "JobName=j, Metric=messageCount, Count="
+    lines = [(0, head + "a,b,2"), (0, head + "c\nd,5"), (0, head + ",1"), (0, head + "twice,3"), (0, head + "twice,3"), (60, head + "a,b,9"), (0, "JobName=k, Metric=messageCount, Count=z,1")]
+    counted = [(0, "a,b", 2), (0, "c\nd", 4), (0, "", 1), (0, "twice", 3), (0, "gone", 8)]
+    found = D.audit_published_counts(spark.createDataFrame(lines, "batch_start_ms long, line string"), spark.createDataFrame(counted, "batch_start_ms long, hotel string, cnt long"), "j")
+    expected = [(0, "c\nd", 4, 1, 5, "wrong"), (0, "gone", 8, 0, 0, "lost"), (0, "twice", 3, 2, 6, "repeated"), (60, "a,b", 0, 1, 9, "extra")]
+    assert sorted(map(tuple, found.collect())) == expected

@@ -1,12 +1,15 @@
 """Reports per hotel against reference SQL, or a plain count of the decoded rows."""
 
 import collections
+import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallystream.functions.thrift_json import decoded_columns
 from tallystream.operators import related
+from tallystream.operators.forecast import DAY_MS, next_day_by_hour
 from tallystream.plans import hotels as H
 from tallystream.plans import hotels_sql as Q
 from tallystream.plans.common import good_signals
@@ -14,7 +17,7 @@ from tallystream.plans.thrift import SIGNAL_FIELDS, classified
 from tests.support import assert_same_rows, data_dir, duck
 
 
-@pytest.mark.parametrize("job,sql", [(H.trending_hotels, Q.TRENDING_HOTELS), (H.hotel_booking_funnel, Q.HOTEL_BOOKING_FUNNEL), (H.related_hotels, Q.RELATED_HOTELS)], ids=["trending", "funnel", "related"])
+@pytest.mark.parametrize("job,sql", [(H.trending_hotels, Q.TRENDING_HOTELS), (H.hotel_booking_funnel, Q.HOTEL_BOOKING_FUNNEL), (H.related_hotels, Q.RELATED_HOTELS), (H.unbooked_rate_clicks, Q.UNBOOKED_RATE_CLICKS)], ids=["trending", "funnel", "related", "unbooked"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_report_matches_reference_sql(spark, folder, job, sql):
     d = data_dir(folder)
@@ -55,3 +58,37 @@ def test_related_keys_of_a_member_with_very_many(spark, monkeypatch):
         assert sorted(found[key]) == [(i + 1, o, -n) for i, (n, o) in enumerate(best)]
     empty = spark.createDataFrame([], "key string, member string")
     assert related.most_shared(empty, "key", "member", 3, 1).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rate_calendar(spark, folder):
+    d = data_dir(folder)
+    columns = decoded_columns(SIGNAL_FIELDS)
+    rows = classified(spark, d).where("reason is null").select("topic", "kafka_partition", "kafka_offset", "kafka_ts", columns[1], columns[6], columns[9]).collect()
+    shown = collections.defaultdict(list)
+    for r in {tuple(r[:3]): r for r in rows}.values():
+        if r.hotel_id is not None and r.nightly_rate is not None and math.isfinite(r.nightly_rate) and r.stay and r.stay.check_in is not None:
+            shown[r.hotel_id, r.stay.check_in].append((r.kafka_ts, r.nightly_rate))
+    got = {(r.hotel_id, r.check_in): tuple(r)[2:] for r in H.hotel_rate_calendar(spark, d).collect()}
+    assert got.keys() == shown.keys() and shown
+    for key, pairs in shown.items():
+        rates = [rate for _, rate in pairs]
+        assert got[key] == pytest.approx((len(rates), min(rates), statistics.median(rates), max(pairs)[1])), key
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forecast_beats_the_day_before(spark, folder):
+    d = data_dir(folder)
+    rows = H.hotel_hour_forecast(spark, d).collect()
+    before = {(r.hotel_key, r.ms + DAY_MS): r.cnt for r in spark.read.parquet(f"{d}/hotel_hours.parquet").select("hotel_key", F.unix_millis("hour_start").alias("ms"), "cnt").collect()}
+    assert len({(r.hotel_key, r.hour_start_ms) for r in rows}) == len(rows) == 24 * len({r.hotel_key for r in rows})
+    error = sum(abs(r.forecast - r.cnt) for r in rows)
+    assert all(r.forecast >= 0 for r in rows) and error <= 0.9 * sum(abs(before.get((r.hotel_key, r.hour_start_ms), 0) - r.cnt) for r in rows)
+
+
+def test_forecast_of_short_and_silent_histories(spark):
+    """Made up: key 1 has one count of 12 on the day before, key 2 was last seen 40 days ago, key 3 only on the day itself."""
+    day = 20_000 * DAY_MS
+    rows = [(1, day - DAY_MS + 5 * 3_600_000, 12), (2, day - 40 * DAY_MS, 7), (3, day, 9), (1, day, 1000)]
+    got = {(r.k, (r.hour_start_ms - day) // 3_600_000): r.forecast for r in next_day_by_hour(spark.createDataFrame(rows, "k long, hour_start_ms long, cnt long"), "k", day).collect()}
+    assert len(got) == 48 and {k: v for k, v in got.items() if v} == {(1, 5): pytest.approx(12.0)}
