@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-TREES, DEPTH, BINS, RATE = 40, 4, 24, 0.3
+TREES, DEPTH, BINS, RATE = 80, 4, 24, 0.3
 
 
 @dataclass(frozen=True)

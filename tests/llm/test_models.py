@@ -153,3 +153,33 @@ def test_parents_of_hosts(spark):
     up = {("a.b.c.com", "b.c.com"), ("b.c.com", "c.com")}
     assert ties == up | {(b, a) for a, b in up}
     assert hosts.judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+STORY = ["A first paragraph, which is long enough to read. It says more, too.", "The second one tells how things went on, and why.", "Finally, the last one ends the story."]
+
+
+def _site(before, inside, after, block="p"):
+    return f"<body>{before}{inside.format('<h1>Title</h1>' + ''.join(f'<{block}>{x}</{block}>' for x in STORY))}{after}</body>"
+
+
+def test_page_text_of_sites_with_other_mark_up(spark):
+    """Made up: the classifier sees only English pages with an article tag, then sites without names, and with German and French ones."""
+    random = np.random.default_rng(8)
+    say = lambda n: " ".join(random.choice(" ".join(LINES.values()).split(), n)).capitalize() + "."
+    known = [f"<body><nav><ul><li><a href='/a'>{say(1)}</a><li><a href='/b'>{say(2)}</a></ul></nav><div class='ad'>{say(9)}</div><article><h1>{say(4)}</h1>{''.join(f'<p>{say(random.integers(1, 40))}</p>' for _ in range(random.integers(2, 9)))}</article><footer>&copy; {say(5)}</footer></body>" for _ in range(150)]
+    links = lambda *names: "<div>" + "".join(f"<div><a href='/x'>{name}</a></div>" for name in names) + "</div>"
+    sites = {
+        "unnamed": _site(links("Start", "Sport", "Weather today"), "<div>{}</div>", links("More about the town", "Other things to read", "All news"), "div"),
+        "german": _site("<div class='kopfzeile'><p>Unsere Zeitung, jeden Tag neu.</p></div>", "<div class='inhalt'>{}</div>", "<div class='kommentarliste'><p>Anna: Das sehe ich anders, aber danke.</p></div><div id='fusszeile'>Alle Rechte bei uns.</div>"),
+        "french": _site("<div id='entete'>Le journal</div>", "<div class='texte'>{}<div class='publicite'>Achetez nos pommes, elles sont bonnes.</div></div>", "<div class='commentaire'><p>Paul : je ne suis pas d'accord.</p></div>"),
+    }
+    code = known[0].replace("</h1>", "</h1><pre>for x in rows:\n    print(x)</pre><table><tr><td>one</td><td>1</td></tr></table>")
+    pages = spark.createDataFrame([*((str(i), h) for i, h in enumerate(known)), *sites.items(), ("code", code)], "url string, html string").withColumn("page_id", F.monotonically_increasing_id())
+    got = {r.url: r.text for r in html_text.extract_text(pages, html_text.fit_extractor(pages)).collect()}
+    for site in sites:
+        assert got[site].split("\n") == ["Title", *STORY], site
+    title, *rest = got["0"].split("\n")
+    assert got["code"].split("\n") == [title, "for x in rows: print(x)", "one", "1", *rest]
+    for i, page in enumerate(known):
+        marked = html_text.Page(page[page.index("<article>") : page.index("</article>")])
+        assert got[str(i)] == marked.text([True] * len(marked.tag))
