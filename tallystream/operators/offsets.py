@@ -110,16 +110,24 @@ def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.filter(F.col("position").isNull() | (F.col("kafka_offset") >= F.col("position"))).drop("position")
 
 
-def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Per group and partition: latest commit, end of log, lag and unread records."""
+def consumer_lag(commits: DataFrame, records: DataFrame, *, range_width: int = 1 << 16) -> DataFrame:
+    """Per group and partition: latest commit, end of log, lag and unread records.
+
+    Records are counted once per range of ``range_width`` offsets. A group adds up the ranges after its
+    commit, and only the range that holds the commit is looked at record by record.
+    """
     latest = latest_commits(commits).select("group_id", *PARTITION_ID, "committed_offset")
-    offsets = records.select(*RECORD_ID).distinct()
+    in_range = lambda offset: F.floor(F.col(offset) / range_width).alias("range")
+    offsets = records.select(*RECORD_ID).distinct().select("*", in_range("kafka_offset"))
+    ranges = offsets.groupBy(*PARTITION_ID, "range").agg(F.count(F.lit(1)).alias("n"))
+    later = ranges.join(latest, list(PARTITION_ID)).filter(F.col("range") > F.floor(F.col("committed_offset") / range_width))
+    split = offsets.join(latest.select("*", in_range("committed_offset")), [*PARTITION_ID, "range"]).filter(F.col("kafka_offset") >= F.col("committed_offset"))
     log_end = records.groupBy(*PARTITION_ID).agg((F.max("kafka_offset") + 1).alias("log_end_offset"))
     pending = (
-        offsets.join(latest, list(PARTITION_ID))
-        .filter(F.col("kafka_offset") >= F.col("committed_offset"))
+        later.select("group_id", *PARTITION_ID, "n")
+        .union(split.select("group_id", *PARTITION_ID, F.lit(1).cast("bigint")))
         .groupBy("group_id", *PARTITION_ID)
-        .agg(F.count(F.lit(1)).alias("pending"))
+        .agg(F.sum("n").alias("pending"))
     )
     out = latest.join(log_end, list(PARTITION_ID), "left").join(pending, ["group_id", *PARTITION_ID], "left")
     return out.select(

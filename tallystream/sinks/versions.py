@@ -52,16 +52,24 @@ def _commit(spark: SparkSession, path: str, number: int, folders: dict[str, str]
         raise RuntimeError(f"{path} was changed by another writer")
 
 
-def replace_parts(rows: DataFrame, path: str, by: str, dealt: bool = False) -> None:
+def replace_parts(rows: DataFrame, path: str, by: str, dealt: bool = False, whole: bool = False) -> str:
     """Put ``rows`` in place of the partitions (values of the column ``by``) that they fall in, in one step.
 
+    With ``whole``, partitions without new rows go. Returns the folder written.
     Rows are dealt out by ``by``, large partitions in pieces, unless the caller has ``dealt`` them out already.
     If another change came first, this one fails and nothing changes.
     """
     spark = rows.sparkSession
     before = _names(spark, f"{path}/versions")
-    folders, data = current_folders(spark, path), f"{path}/data-{uuid.uuid4().hex[:12]}"
+    folders, data = {} if whole else current_folders(spark, path), f"{path}/data-{uuid.uuid4().hex[:12]}"
     rows = rows.withColumn("part", F.col(by).cast("string"))
     (rows if dealt else rows.hint("rebalance", "part")).write.partitionBy("part").parquet(data)
     folders |= {name.removeprefix("part="): f"{data}/{name}" for name in _names(spark, data) if name.startswith("part=")}
     _commit(spark, path, sum(name.endswith(".json") for name in before), folders)
+    return data
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has written and that no version names any more."""
+    p, fs = _open(spark, folder)
+    fs.delete(p, True)

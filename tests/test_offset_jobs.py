@@ -2,8 +2,10 @@
 
 import pytest
 
+from tallystream.operators.offsets import consumer_lag
 from tallystream.plans import offsets as O
 from tallystream.plans import offsets_sql as Q
+from tallystream.sources.tables import read_table
 from tests.support import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -38,3 +40,10 @@ def test_retries_across_bucket_edges(spark):
     df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, msg_key binary, msg_value binary")
     got = sorted(tuple(r) for r in producer_retries(df, bucket_width=4).collect())
     assert got == [("t", 0, 11, 10), ("t", 0, 30, 11), ("t", 0, 32, 31)]
+
+
+def test_lag_is_the_same_for_ranges_of_any_width(spark):
+    d = data_dir("odd")
+    commits, records = (read_table(spark, d, t) for t in ("offset_commits", "signal_messages"))
+    narrow, wide = (sorted(map(tuple, consumer_lag(commits, records, range_width=w).collect()), key=str) for w in (3, 1 << 40))
+    assert narrow == wide and any(row[-1] for row in narrow)
