@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before it kept and returns them in
 the same columns; the last returns the pieces of the packed sequences. Every
 stage's result is written before the next one starts, so a lost executor costs
-one stage at most.
+one stage at most. An empty table gives an empty result at every stage. Ids are
+expected to be unique; what happens to rows that repeat one is said at each stage.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType
 
 from tallystream.llm.language import fit_languages, identify_languages
 from tallystream.llm.minhash import near_duplicates
@@ -21,28 +24,42 @@ from tallystream.session import work_dir
 from tallystream.sources.tables import read_table
 
 
+@F.pandas_udf(StringType())
+def whole_characters(cut: pd.Series) -> pd.Series:
+    """Text of UTF-8 bytes, without the pieces of characters that a cut has split."""
+    return cut.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters and texts unlike every language that the labelled documents are in."""
+    """Drop null texts, texts without letters and texts unlike every language that the labelled documents are in.
+
+    Rows that repeat an id are kept or dropped together.
+    """
     accepted = identify_languages(docs, fit_languages(docs)).where("accepted").select("doc_id")
     return docs.join(accepted, "doc_id", "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies (five-word shingles, similarity 0.8)."""
+    """Keep the first document of each group of near copies (five-word shingles, similarity 0.8).
+
+    Null and empty texts are like no other and stay, and so do all rows with the id of a document that stays.
+    """
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes and more that occur elsewhere; drop documents of which nothing is left."""
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))  # a cut may split a character
-    cut = remove_repeated_bytes(docs).where("size(spans) > 0").select("doc_id", whole.alias("rest"))
+    """Cut strings of 400 bytes and more that occur elsewhere; drop documents of which nothing is left.
+
+    Null and empty texts stay as they are. Rows that repeat an id count as documents of their own, so their long texts go.
+    """
+    cut = remove_repeated_bytes(docs).where("size(spans) > 0").select("doc_id", whole_characters("kept").alias("rest"))
     joined = docs.join(cut, "doc_id", "left").where("rest is null or trim(rest) <> ''")
     text = F.coalesce("rest", "text")
     return joined.withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize and pack what is left into sequences of 2048 tokens."""
+    """Tokenize and pack what is left into sequences of 2048 tokens; a null text counts as empty, repeated rows give repeated pieces."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
