@@ -214,15 +214,36 @@ def _blocks(docs: DataFrame, ranks_file: str, piece_model: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, _BLOCK_DDL)
 
 
+def _counts_of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row a block from (block, n, best), which come in the order of blocks and of the pairs in them."""
+    names = ["block", "n", "best"]
+    last, parts = None, []
+
+    def row() -> pa.RecordBatch:
+        columns = [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array([last], pa.int64()), *lists], names)
+
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        starts = np.flatnonzero(np.diff(block, prepend=block[:1] - 1))
+        for start, end in zip(starts, [*starts[1:], len(block)], strict=True):
+            if parts and block[start] != last:
+                yield row()
+                parts = []
+            last = int(block[start])
+            parts.append([batch.column(name).slice(start, end - start) for name in names[1:]])
+    if parts:
+        yield row()
+
+
 def _with_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of blocks whose pairs know their counts in the corpus."""
     for batch in batches:
         for at in range(batch.num_rows):
             part = {name: batch.column(name).slice(at, 1).flatten() for name in batch.schema.names if name != "block"}
             place, times = part["place"].to_numpy(), part["times"].to_numpy().astype(np.int64)
-            known = part["known"].flatten()
-            order = known[0].to_numpy().argsort()
-            count, best = known[1].to_numpy()[order], known[2].to_numpy(zero_copy_only=False)[order]
+            count, best = part["n"].to_numpy(), part["best"].to_numpy(zero_copy_only=False)
             ends = np.concatenate(([0], part["n_pairs"].to_numpy().cumsum(dtype=np.int64)))
             sums = [np.concatenate(([0], (times * x[place]).cumsum()))[ends] for x in (best, count)]
             yield pa.RecordBatch.from_arrays([*(part[name] for name in FACTS), *(pa.array(np.diff(s)) for s in sums)], [*FACTS, "n_best", "count_sum"])
@@ -240,15 +261,17 @@ def alignment_statistics(docs: DataFrame, ranks_file: str, piece_model: str) ->
     Repeated rows count as documents of their own; further columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    blocks = written(_blocks(docs, ranks_file, piece_model), "aligned-blocks")
+    blocks = written(_blocks(docs, ranks_file, piece_model), "aligned-blocks", together=1)
     held = blocks.select(F.explode(F.arrays_zip("pairs", "held_by")).alias("x")).groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.held_by").alias("n"))
     held = written(held, "pair-counts")
     most = held.groupBy(F.shiftright("pair", ID_BITS).alias("a_id")).agg(F.max("n").alias("most"))
     held = held.withColumn("a_id", F.shiftright("pair", ID_BITS)).join(most, "a_id").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
     asked = blocks.select("block", F.posexplode("pairs").alias("at", "pair")).join(held, "pair")
-    known = asked.groupBy("block").agg(F.collect_list(F.struct("at", "n", "best")).alias("known"))
-    empty = F.array().cast("array<struct<at:int,n:bigint,best:boolean>>")
-    rows = blocks.drop("pairs", "held_by").join(known, "block", "left").withColumn("known", F.coalesce("known", empty))
+    # Sorted rows may go to disk; lists that an aggregation collects stay in memory.
+    asked = asked.repartition("block").sortWithinPartitions("block", "at").select("block", "n", "best")
+    known = asked.mapInArrow(_counts_of_blocks, "block long, n array<bigint>, best array<boolean>")
+    rows = blocks.drop("pairs", "held_by").join(known, "block", "left")
+    rows = rows.withColumns({name: F.coalesce(name, F.array().cast(known.schema[name].dataType)) for name in ("n", "best")})
     return rows.mapInArrow(_with_counts, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")
 
 

@@ -5,9 +5,11 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import sentencepiece
 from tokenizers import Tokenizer
 
+from tallystream.llm import alignment, storage
 from tallystream.llm.alignment import Matrix, align, alignment_statistics, product, token_links, transposed
 from tests.llm.rows import corpus, documents
 
@@ -71,6 +73,17 @@ def test_repeated_rows_count_as_documents_and_no_rows_give_none(spark):
     assert alignment_statistics(documents(spark, ["x"]).where("false"), *_files()).collect() == []
 
 
+def test_blocks_are_held_one_at_a_time(spark, monkeypatch):
+    """However many blocks a task has, it writes and reads each by itself."""
+    kept = {}
+    monkeypatch.setattr(alignment, "written", lambda rows, name, *a, **k: kept.setdefault(name, storage.written(rows.coalesce(1), name, *a, **k)))
+    docs = documents(spark, ["some words here", "other words", None, "more"]).repartition(4)
+    assert alignment_statistics(docs, *_files()).count() == 4
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in kept["aligned-blocks"].inputFiles()]
+    groups = [f.metadata.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert len(groups) > 1 and set(groups) == {1}
+
+
 def test_links_hold_every_pair_of_a_group(spark):
     rows = token_links(documents(spark, ["unbelievable tokenizers, naïvely", None]), *_files()).toPandas()
     for _, group in rows.groupby("group"):
