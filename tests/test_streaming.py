@@ -266,3 +266,21 @@ def test_live_job_with_own_mapper_and_action(spark, tmp_path):
     start_live_job(p, _stream(spark, src), str(tmp_path), mapper=lambda df: df.where("kafka_offset > 1"), action=action, available_now=True).awaitTermination(120)
     rows = spark.read.parquet(out).collect()
     assert [(r["hotel"], r["cnt"]) for r in rows] == [("B", 1)] and rows[0]["epochMs"] > 1_700_000_000_000
+
+
+def test_a_run_to_the_end_has_no_time_limit_of_its_own(monkeypatch):
+    limits = []
+
+    class Query:
+        isActive = False
+
+        def awaitTermination(self, timeout=None):
+            limits.append(timeout)
+
+        def exception(self):
+            return None
+
+    monkeypatch.setattr(MicroBatchJob, "start", lambda *args, **options: Query())
+    MicroBatchJob(None, None).run_to_end(None)
+    MicroBatchJob(None, None).run_to_end(None, timeout_s=5)
+    assert limits == [None, 5]
