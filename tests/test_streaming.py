@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import Observation, functions as F
 
+from tallystream.plans.lines import count_files_stream, read_file_counts
 from tallystream.sources.profiles import JobProfile
 from tallystream.streaming.jobs import (
     folder_writer,
@@ -284,3 +285,15 @@ def test_a_run_to_the_end_has_no_time_limit_of_its_own(monkeypatch):
     MicroBatchJob(None, None).run_to_end(None)
     MicroBatchJob(None, None).run_to_end(None, timeout_s=5)
     assert limits == [None, 5]
+
+
+def test_a_batch_of_one_file_is_one_job(spark, tmp_path, monkeypatch):
+    files, runs, run = tmp_path / "files", [], MicroBatchJob.run_to_end
+    files.mkdir()
+    for i in range(3):
+        (files / f"f{i}.txt").write_text("a\nb\na\n")
+        os.utime(files / f"f{i}.txt", (1_700_000_000 + i, 1_700_000_000 + i))
+    monkeypatch.setattr(MicroBatchJob, "run_to_end", lambda self, checkpoint: runs.append(run(self, checkpoint)))
+    count_files_stream(spark, str(files), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert [tuple(r) for r in read_file_counts(spark, str(tmp_path / "out")).orderBy("batch_id").collect()] == [(i, f"f{i}.txt", 3) for i in range(3)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(runs[0].runId))) == 3
