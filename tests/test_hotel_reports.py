@@ -4,6 +4,8 @@ import collections
 import math
 import statistics
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,17 @@ def test_related_keys_of_a_member_with_very_many(spark, monkeypatch):
     assert related.most_shared(empty, "key", "member", 3, 1).collect() == []
 
 
+def test_pairs_of_many_members_are_added_at_once():
+    """Members with few and with many keys, in a slice of a batch."""
+    r = np.random.default_rng(3)
+    sides = [[sorted(r.choice(60, r.choice([1, 3, 40]), replace=False).tolist()) for _ in range(50)] for _ in range(2)]
+    counts, expected = np.zeros((60, 60), dtype=np.int32), np.zeros((60, 60), dtype=np.int32)
+    related._add_pairs(counts, *(pa.array(side, pa.list_(pa.int32())).slice(5, 40) for side in sides))
+    for rows, columns in list(zip(*sides, strict=True))[5:45]:
+        expected[np.ix_(rows, columns)] += 1
+    assert (counts == expected).all() and counts.any()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rate_calendar(spark, folder):
     d = data_dir(folder)
