@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -14,12 +15,12 @@ from tallystream.operators import counts
 from tallystream.operators.decode import decode_signals
 from tallystream.plans.common import good_signals, profile, records
 from tallystream.plans.signals import _profile_batch_counts, hotel_signal_counts
-from tallystream.session import work_dir
+from tallystream.session import settings, work_dir
 from tallystream.sinks import merge
 from tallystream.sinks.action import RowAction, act_on_rows
 from tallystream.sinks.files import read_partitions, write_partitions
 from tallystream.sinks.routing import json_request_bodies
-from tallystream.sinks.versions import read_current, replace_parts
+from tallystream.sinks.versions import current_folders, read_current, replace_parts
 from tallystream.sinks.topic import FolderTopicSink, topic_messages
 from tallystream.sources.profiles import DEFAULT_BATCH_JSON, DEFAULT_ROLLUP, JobProfile
 from tallystream.sources.tables import read_table
@@ -226,11 +227,15 @@ def archive_files(archive: DataFrame) -> DataFrame:
 
 
 def compact_archive(spark: SparkSession, path: str) -> None:
-    """Merge the files of each day into as few as keep about ``FILE_BYTES`` each; readers see the old files or the new ones."""
-    archive = read_current(spark, path, ARCHIVE_SCHEMA)
-    n_files = archive_files(archive).select("day_start_ms", F.ceil(F.col("n_bytes") / FILE_BYTES).alias("n_files"))
-    slot = F.pmod(F.xxhash64("topic", "kafka_partition", "kafka_offset"), "n_files")
-    replace_parts(archive.join(n_files, "day_start_ms").repartition("day_start_ms", slot).drop("n_files"), path, "day_start_ms", dealt=True)
+    """Merge the files of each day into as few as keep about ``FILE_BYTES`` each; readers see the old files or the new ones.
+
+    A task reads whole files of one day, up to that size, and writes them as one; no row is shuffled.
+    """
+    days = [spark.read.schema(ARCHIVE_SCHEMA).option("recursiveFileLookup", True).parquet(folder) for folder in current_folders(spark, path).values()]
+    if days:
+        full = {"maxPartitionBytes": str(FILE_BYTES), "openCostInBytes": "0", "minPartitionNum": "1"}
+        with settings(spark, {f"spark.sql.files.{name}": value for name, value in full.items()}):
+            replace_parts(reduce(DataFrame.unionByName, days), path, "day_start_ms", dealt=True)
 
 
 def archive_compaction(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600, replay_batch_ms: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tables that change as a whole, and the archive that is merged that way."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystream.plans import delivery
 from tallystream.plans.signals_sql import CLASSIFIED_SIGNALS
@@ -59,3 +60,24 @@ def test_merged_archive_keeps_every_row(spark, folder):
     assert assert_same_rows(days.select("day_start_ms", "n_rows", "n_records", "n_hotels"), duck(d), sql) > 0
     assert all(r["n_files"] == 1 <= r["n_files_before"] and r["n_bytes"] > 0 for r in days.collect())
     assert folder == "odd" or all(r["n_files_before"] > 5 for r in days.collect())
+
+
+def test_merging_moves_whole_files(spark, tmp_path, monkeypatch):
+    """The rows of an old file stay together in one new file."""
+    rows = spark.range(4000).selectExpr(
+        "0L AS day_start_ms", "id % 40 * 3600000 AS batch_start_ms", "'b' AS bucket", "'t' AS topic", "0 AS kafka_partition", "id AS kafka_offset",
+        "'view' AS event_type", "uuid() AS hotel", "uuid() AS guid", "'1' AS time_ms",
+    )
+    path = str(tmp_path / "archive")
+    delivery.archive_batches(rows, path)
+
+    def files():
+        archive = delivery.read_current(spark, path, delivery.ARCHIVE_SCHEMA)
+        return archive.select("batch_start_ms", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct().collect()
+
+    before = files()
+    monkeypatch.setattr(delivery, "FILE_BYTES", 3 * max(r["size"] for r in before))
+    delivery.compact_archive(spark, path)
+    after = files()
+    assert len(after) == 40 and 1 < len({r["file"] for r in after}) < len({r["file"] for r in before})
+    assert delivery.read_current(spark, path, delivery.ARCHIVE_SCHEMA).count() == 4000
