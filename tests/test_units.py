@@ -123,6 +123,17 @@ def test_sliding_windows_of_one_file(spark):
     assert got == [(base + s * 1000, c) for s, c in [(-50, 1), (-40, 2), (-30, 2), (-20, 2), (-10, 2), (0, 2), (10, 1)]]
 
 
+def test_sliding_windows_are_not_held_after_they_are_made(spark):
+    """Rows are aggregated before they are spread over windows, never after."""
+    from tallystream.operators.counts import sliding_counts
+
+    rows = spark.sql("SELECT 'a' AS hotel, timestamp_seconds(id * 7) AS kafka_ts FROM range(9) UNION ALL SELECT 'a', NULL")
+    windows = sliding_counts(rows, 60, 10)
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Aggregate")
+    assert {r["window_start_ms"]: r["cnt"] for r in windows.collect()}[None] == 6 and windows.groupBy().sum("cnt").first()[0] == 60
+
+
 @pytest.mark.parametrize(
     "send,save,route,params",
     [
