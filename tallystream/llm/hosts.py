@@ -25,6 +25,8 @@ DAMPING = 0.85
 SETTLED = 0.001
 #: Steps along links between two checkpoints.
 STEPS = 8
+#: Links that a task passes ranks along, so that short lists aren't dealt out over very many tasks at every step.
+LINKS_A_TASK = 100_000
 #: Distrust blocks a host if it is over this many times its trust.
 THRESHOLD = 2.0
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -106,13 +108,15 @@ def host_ranks(links: DataFrame, seeds: DataFrame) -> DataFrame:
     walks = links.select(F.lit("trust").alias("walk"), "source", "target", "weight").unionByName(links.select(F.lit("distrust").alias("walk"), F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
     shares = walks.join(walks.groupBy("walk", "source").agg(F.sum("weight").alias("all")), ["walk", "source"])
     shares = shares.select("walk", F.col("source").alias("host"), "target", (DAMPING * F.col("weight") / F.col("all")).alias("share")).checkpoint()
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, shares.count() // LINKS_A_TASK)
+    shares = shares.coalesce(tasks)
     start = seeds.select("host", F.stack(F.lit(2), F.lit("trust"), "trust", F.lit("distrust"), "distrust").alias("walk", "mass")).where("mass > 0")
-    start = start.join(start.groupBy("walk").agg(F.sum("mass").alias("all")), "walk").select("walk", "host", (F.col("mass") / F.col("all")).alias("rank")).checkpoint()
+    start = start.join(start.groupBy("walk").agg(F.sum("mass").alias("all")), "walk").select("walk", "host", (F.col("mass") / F.col("all")).alias("rank")).coalesce(tasks).checkpoint()
     again = start.withColumn("rank", (1 - DAMPING) * F.col("rank"))
     ranks = start
     for step in range(1, math.ceil(math.log(SETTLED, DAMPING)) + 1):
         passed = ranks.join(shares, ["walk", "host"]).select("walk", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = passed.unionByName(again).groupBy("walk", "host").agg(F.sum("rank").alias("rank"))
+        ranks = passed.unionByName(again).groupBy("walk", "host").agg(F.sum("rank").alias("rank")).coalesce(tasks)
         ranks = ranks if step % STEPS else ranks.checkpoint()
     of = lambda walk: F.coalesce(F.sum(F.when(F.col("walk") == walk, F.col("rank"))), F.lit(0.0)).alias(walk)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
