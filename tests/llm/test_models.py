@@ -193,9 +193,10 @@ def test_ranks_of_few_hosts_take_few_tasks(spark):
     seeds = spark.createDataFrame([("a.x", 1, 0), ("c.x", 0, 1)], "host string, trust long, distrust long")
     ensure_checkpoint_dir(spark)
     sc = spark.sparkContext
+    partitions = 8 * sc.defaultParallelism
     sc.setJobGroup("ranks", "ranks")
     try:
-        with settings(spark, {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             assert {r.host for r in hosts.host_ranks(links, seeds).collect()} == {"a.x", "b.x", "c.x"}
         tracker = sc.statusTracker()
         stages = {s for job in tracker.getJobIdsForGroup("ranks") for s in tracker.getJobInfo(job).stageIds}
@@ -203,4 +204,4 @@ def test_ranks_of_few_hosts_take_few_tasks(spark):
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     steps = math.ceil(math.log(hosts.SETTLED, hosts.DAMPING))
-    assert 0 < tasks < 2 * 60 * steps  # each step reads the ranks and the seeds' part
+    assert 0 < tasks < 2 * partitions * steps  # each step reads the ranks and the seeds' part
