@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
@@ -24,10 +23,10 @@ from tallystream.session import work_dir
 from tallystream.sources.tables import read_table
 
 
-@F.pandas_udf(StringType())
-def whole_characters(cut: pd.Series) -> pd.Series:
+@F.udf(StringType(), useArrow=False)  # Arrow would hold thousands of texts at once
+def whole_characters(cut: bytes | None) -> str | None:
     """Text of UTF-8 bytes, without the pieces of characters that a cut has split."""
-    return cut.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
+    return None if cut is None else bytes(cut).decode("utf-8", "ignore")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

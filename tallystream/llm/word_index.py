@@ -13,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallystream.llm.hashing import word_hashes
-from tallystream.llm.repeats import Passages, covered, repeated_ranges
+from tallystream.llm.repeats import Passages, covered, few_texts, repeated_ranges
 from tallystream.sources.tables import read_table
 
 WINDOW_WORDS = 35
@@ -91,6 +91,9 @@ def _words(text: str | None) -> np.ndarray:
 REPEATED_WORDS = Passages(window=WINDOW_WORDS, gram=6, units=_words, repeated=repeated_windows)
 
 
+_WITHOUT_REPEATS = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
+
+
 def remove_repeated_words(docs: DataFrame) -> DataFrame:
     """Return (doc_id, n_words, n_removed, kept) for every row of ``docs`` (doc_id, text).
 
@@ -100,20 +103,19 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
     result; further columns are ignored.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for at in range(0, len(pdf), 500):
-                part, rows = pdf.iloc[at : at + 500], []
-                for doc_id, text, start, end in part[["doc_id", "text", "start", "end"]].itertuples(index=False):
-                    words, removed = (text or "").encode().split(), 0
-                    size = len(words)
-                    if start is not None:
-                        gone = covered(start, end, size)
-                        removed, words = int(gone.sum()), [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
-                    rows.append((doc_id, size, removed, b" ".join(words).decode()))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
-
-    return repeated_ranges(docs, REPEATED_WORDS).mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept string")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in few_texts(batches):
+            rows = []
+            for doc_id, text, start, end in part[["doc_id", "text", "start", "end"]].itertuples(index=False):
+                words, removed = (text or "").encode().split(), 0
+                size = len(words)
+                if start is not None:
+                    gone = covered(start, end, size)
+                    removed, words = int(gone.sum()), [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
+                rows.append({"doc_id": doc_id, "n_words": size, "n_removed": removed, "kept": b" ".join(words).decode()})
+            yield pa.RecordBatch.from_pylist(rows, _WITHOUT_REPEATS)
+
+    return repeated_ranges(docs, REPEATED_WORDS).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:

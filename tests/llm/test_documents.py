@@ -4,9 +4,11 @@ import collections
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -82,6 +84,22 @@ def test_repeated_words(docs, texts, crowded, monkeypatch):
     assert {r.doc_id: r.kept for r in word_index.remove_repeated_words(docs).collect()} == want
 
 
+def test_repeats_are_found_in_little_memory():
+    """Made-up texts: a task turns few of a batch into Python objects at once, and its largest index stays small."""
+    batch = pa.RecordBatch.from_pydict({"text": [f"{i} " * 500 for i in range(10_000)]})
+    text = np.random.default_rng(1).integers(1, 257, repeats.SHARD_UNITS)
+    tracemalloc.start()
+    try:
+        assert sum(len(part) for part in repeats.few_texts(iter([batch]))) == 10_000
+        texts = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        suffixes.repeated_windows(text, np.array([0]), np.array([len(text)]), 400)
+        index = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert texts < 5e6 and index < 20e6
+
+
 def test_suffix_array_sorts_any_text():
     random = np.random.default_rng(3)
     for n, letters in ((1, 1), (2, 1), (40, 1), (300, 2), (500, 26)):
