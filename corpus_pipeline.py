@@ -23,6 +23,10 @@ from tallystream.session import work_dir
 from tallystream.sources.tables import read_table
 
 
+#: Strings that repeat are cut from this length on. Fifty words of prose are nearly always longer.
+PASSAGE_BYTES = 200
+
+
 @F.udf(StringType(), useArrow=False)  # Arrow would hold thousands of texts at once
 def whole_characters(cut: bytes | None) -> str | None:
     """Text of UTF-8 bytes, without the pieces of characters that a cut has split."""
@@ -47,14 +51,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes and more that occur elsewhere; drop documents of which nothing is left.
+    """Cut passages (strings of 200 bytes and more) that occur elsewhere; drop documents of which nothing is left.
 
     Null and empty texts stay as they are. Rows that repeat an id count as documents of their own, so their long texts go.
     """
-    cut = remove_repeated_bytes(docs).where("size(spans) > 0").select("doc_id", whole_characters("kept").alias("rest"))
-    joined = docs.join(cut, "doc_id", "left").where("rest is null or trim(rest) <> ''")
-    text = F.coalesce("rest", "text")
-    return joined.withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}).select(docs.columns)
+    further = ("has_text", *(name for name in docs.columns if name not in ("doc_id", "text")))
+    rows = remove_repeated_bytes(docs.withColumn("has_text", F.col("text").isNotNull()), PASSAGE_BYTES, further)
+    rows = rows.withColumn("rest", whole_characters(F.when(F.size("spans") > 0, F.col("kept")))).where("rest is null or trim(rest) <> ''")
+    text = F.coalesce("rest", F.when(F.col("has_text"), F.col("kept").cast("string")))
+    return rows.withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -39,5 +39,15 @@ def test_stages_on_odd_rows(spark):
     assert len(got["packing"]) == len(pieces) + sum(r.doc_id == 6 for r in pieces.values())
 
 
+def test_passages_of_fifty_words_are_cut(spark):
+    """Made-up texts: two share fifty short words, the third shares nothing."""
+    passage = " ".join(f"w{i}x" for i in range(50, 100))
+    texts = [f"{_say(5, 60)}\n{passage}\n{_say(6, 60)}", f"{_say(7, 60)}\n{passage}\n{_say(8, 60)}", _say(9, 120)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r for r in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect()}
+    assert len(passage) < 400 and {i: r.text for i, r in got.items()} == {i: t.replace(f"\n{passage}\n", "") for i, t in enumerate(texts)}
+    assert all(r.n_chars == len(r.text) and (r.lang, r.source) == ("en", "a") for r in got.values())
+
+
 def test_stages_without_rows(spark):
     assert all(out == [] for out in _stages(spark, []).values())
