archive_compaction: decode signals once and only the replayed batch again

Symptom: To archive the signals, merge the files and write one batch again, archive_compaction decoded the whole signal log six times.
Evidence: For 1.41 million signals it read 16.9 million rows, at 1098 task seconds a GB; the two passes that gather the replayed batch's start took 12 seconds of tasks each.
Fix: A new archive is written without first listing its batches, the replayed batch is picked by arrival time before it is decoded, and files are counted from their names and sizes instead of from their rows.
Effect: at 1 GB of input CPU 1420 -> 758 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 2.04 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5855 -> 2822 s, shuffle 9.68 -> 9.68 GB, spill 0.00 -> 0.00 GB, read 30.75 -> 12.17 GB, longest task 24 -> 34 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1469 -> 861 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 2.04 GB, longest task 21 -> 31 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,7 +15,7 @@ from tallystream.operators import counts
 from tallystream.operators.decode import decode_signals
 from tallystream.plans.common import good_signals, profile, records
 from tallystream.plans.signals import _profile_batch_counts, hotel_signal_counts
-from tallystream.session import settings, work_dir
+from tallystream.session import ensure_checkpoint_dir, settings, work_dir
 from tallystream.sinks import merge
 from tallystream.sinks.action import RowAction, act_on_rows
 from tallystream.sinks.files import read_partitions, write_partitions
@@ -210,20 +210,24 @@ def raw_signal_archive(spark: SparkSession, tables_dir: str, batch_id: int = 0)
 def archive_batches(rows: DataFrame, path: str) -> None:
     """Archive signals of whole arrival batches; a batch that is archived again replaces its own rows.
 
-    A day of the archive keeps the rows of its other batches.
+    A day of the archive keeps the rows of its other batches. A new archive has none to keep, so ``rows`` are computed once.
     """
     spark = rows.sparkSession
-    incoming = rows.select("batch_start_ms", "day_start_ms").distinct()
-    days = [r[0] for r in incoming.select("day_start_ms").distinct().collect()]
-    kept = read_current(spark, path, ARCHIVE_SCHEMA, days).join(incoming, ["day_start_ms", "batch_start_ms"], "left_anti")
+    if current_folders(spark, path):
+        ensure_checkpoint_dir(spark)
+        incoming = rows.select("batch_start_ms", "day_start_ms").distinct().checkpoint()
+        days = [r[0] for r in incoming.select("day_start_ms").distinct().collect()]
+        kept = read_current(spark, path, ARCHIVE_SCHEMA, days).join(incoming, ["day_start_ms", "batch_start_ms"], "left_anti")
+        rows = kept.unionByName(rows)
     tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    replace_parts(kept.unionByName(rows).repartition(tasks, "day_start_ms", "batch_start_ms"), path, "day_start_ms", dealt=True)
+    replace_parts(rows.repartition(tasks, "day_start_ms", "batch_start_ms"), path, "day_start_ms", dealt=True)
 
 
-def archive_files(archive: DataFrame) -> DataFrame:
-    """Data files and their bytes per day of an archive."""
-    files = archive.select("day_start_ms", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
-    return files.groupBy("day_start_ms").agg(F.count("*").alias("n_files"), F.sum("size").alias("n_bytes"))
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """Data files and their bytes per day of an archive, from the files' names and sizes alone."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    files = listing.load([*current_folders(spark, path).values()]).select(F.regexp_extract("path", "/part=(-?[0-9]+)/", 1).cast("bigint").alias("day_start_ms"), "length")
+    return files.groupBy("day_start_ms").agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
 
 
 def compact_archive(spark: SparkSession, path: str) -> None:
@@ -241,18 +245,23 @@ def compact_archive(spark: SparkSession, path: str) -> None:
 def archive_compaction(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600, replay_batch_ms: int | None = None) -> DataFrame:
     """Archive all signals by arrival batch, merge each day's files, archive one batch again; describe each day."""
     path = work_dir(spark, "signal-archive")
-    signals = decode_signals(records(spark, tables_dir), on_error="drop")
-    rows = signals.select(
-        floor_ms("kafka_ts", 86_400).alias("day_start_ms"), floor_ms("kafka_ts", batch_seconds).alias("batch_start_ms"), utc_digits("kafka_ts", 10).alias("bucket"),
-        "topic", "kafka_partition", "kafka_offset", "event_type", "hotel", "guid", "time_ms",
-    )
-    archive_batches(rows, path)
-    before = archive_files(read_current(spark, path, ARCHIVE_SCHEMA)).select("day_start_ms", F.col("n_files").alias("n_files_before")).checkpoint()
+    raw = records(spark, tables_dir)
+
+    def archived(some: DataFrame) -> DataFrame:
+        signals = decode_signals(some, on_error="drop")
+        return signals.select(
+            floor_ms("kafka_ts", 86_400).alias("day_start_ms"), floor_ms("kafka_ts", batch_seconds).alias("batch_start_ms"), utc_digits("kafka_ts", 10).alias("bucket"),
+            "topic", "kafka_partition", "kafka_offset", "event_type", "hotel", "guid", "time_ms",
+        )
+
+    archive_batches(archived(raw), path)
+    before = archive_files(spark, path).select("day_start_ms", F.col("n_files").alias("n_files_before")).checkpoint()
     compact_archive(spark, path)
-    archive = read_current(spark, path, ARCHIVE_SCHEMA)
-    after = archive_files(archive).checkpoint()
-    replay = replay_batch_ms if replay_batch_ms is not None else _middle_batch(archive)
-    archive_batches(rows.where(F.col("batch_start_ms") == F.lit(replay)), path)
+    after = archive_files(spark, path).checkpoint()
+    replay = replay_batch_ms if replay_batch_ms is not None else _middle_batch(read_current(spark, path, ARCHIVE_SCHEMA))
+    # A filter doesn't pass the decoder, so the batch is picked by arrival time before it.
+    arrived = (F.col("kafka_ts") >= F.timestamp_millis(F.lit(replay))) & (F.col("kafka_ts") < F.timestamp_millis(F.lit(replay + 1000 * batch_seconds)))
+    archive_batches(archived(raw.where(arrived)).where(F.col("batch_start_ms") == F.lit(replay)), path)
     final = read_current(spark, path, ARCHIVE_SCHEMA)
     by_record = final.groupBy("day_start_ms", "topic", "kafka_partition", "kafka_offset").agg(F.count("*").alias("n"))
     n_records = by_record.groupBy("day_start_ms").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_records"))

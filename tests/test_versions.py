@@ -81,3 +81,35 @@ def test_merging_moves_whole_files(spark, tmp_path, monkeypatch):
     after = files()
     assert len(after) == 40 and 1 < len({r["file"] for r in after}) < len({r["file"] for r in before})
     assert delivery.read_current(spark, path, delivery.ARCHIVE_SCHEMA).count() == 4000
+
+
+def test_new_archive_computes_its_rows_once(spark, tmp_path):
+    """Made-up signals from before and after 1970, one of them twice; then one batch is archived again with fewer rows."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(240).selectExpr(
+        "(id % 2 - 1) * 86400000 AS day_start_ms", "(id % 2 - 1) * 86400000 + id % 6 * 3600000 AS batch_start_ms", "'b' AS bucket", "'t' AS topic", "0 AS kafka_partition",
+        "greatest(id, 1L) AS kafka_offset", "'view' AS event_type", "if(id % 5 = 0, '', 'Inn') AS hotel", "CAST(null AS string) AS guid", "'1' AS time_ms",
+    )
+    path = str(tmp_path / "archive")
+    delivery.archive_batches(rows.mapInArrow(counted, rows.schema), path)
+    assert computed.value == 240
+    delivery.archive_batches(rows.where("batch_start_ms = 3600000 AND id < 100"), path)
+    archive = delivery.read_current(spark, path, delivery.ARCHIVE_SCHEMA)
+    assert _rows(archive) == _rows(rows.where("batch_start_ms <> 3600000 OR id < 100"))
+    files = {day: [f for f in (tmp_path / "archive").glob(f"data-*/part={day}/*.parquet") if str(f) in "".join(archive.inputFiles())] for day in (-86400000, 0)}
+    assert _rows(delivery.archive_files(spark, path)) == [(day, len(found), sum(f.stat().st_size for f in found)) for day, found in files.items()]
+
+
+def test_only_the_replayed_batch_is_decoded_again(spark, monkeypatch):
+    d, decode, decoded = data_dir("sf0.01"), delivery.decode_signals, []
+    monkeypatch.setattr(delivery, "decode_signals", lambda some, **options: decoded.append(some) or decode(some, **options))
+    day = delivery.archive_compaction(spark, d, batch_seconds=86_400).first()
+    every, again = decoded
+    start = again.select(F.min(F.unix_millis("kafka_ts"))).first()[0] // 86_400_000 * 86_400_000
+    assert again.count() == every.where(F.unix_millis("kafka_ts").between(start, start + 86_399_999)).count() < every.count() and day["n_rows"] > 0
