guest_erasure: decode payloads once and shuffle only what names a guest

Symptom: After deleting the guests' records, the log's erasure decoded every payload of the new log again, although it only counts rows there; both passes also shuffled an id and a guid list for every record.
Evidence: Over 1.41 million signals, the pass that searches the new log for guids and decodes it took 32 task seconds; the job used 1045 task seconds a GB and shuffled 585 MB.
Fix: Only the pass before the deletion decodes payloads, and copies of a record are counted after the records that name no requested guest have dropped out.
Effect: at 1 GB of input CPU 1119 -> 1237 s, shuffle 6.00 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.53 GB, longest task 27 -> 35 s, peak JVM execution memory of a task 268 -> 220 MB; at 6 GB of input CPU 6871 -> 5229 s, shuffle 36.37 -> 28.73 GB, spill 0.00 -> 0.00 GB, read 33.30 -> 33.30 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 1534 -> 1328 s, shuffle 6.00 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.53 GB, longest task 40 -> 37 s, peak JVM execution memory of a task 268 -> 220 MB.

@@ -53,25 +53,32 @@ class SignalLog:
         Null requests are ignored, and repeated ones count once.
         """
         guests = requests.select(F.lower("guid").alias("guid")).where("guid is not null").distinct().checkpoint()
-        named, before = _named(self.read(), guests)
+        rows = classify_signals(_guids_of(self.read(), "msg_value"))
+        named, before = _named(rows.select(*RECORD_ID, "guids", F.col("reason").isNotNull().cast("int").alias("bad")), guests)
         self.replace(self.read().join(named, list(RECORD_ID), "left_anti"))
-        _, after = _named(self.read(), guests)
+        # Only rows are counted in the new log, so its payloads need no decoding.
+        _, after = _named(_guids_of(self.read(), F.lit(0).alias("bad")), guests)
         zero = F.lit(0).cast("bigint")
         facts = before.select("guid", "n_rows", "n_bad", zero.alias("n_left")).union(after.select("guid", zero, zero, "n_rows"))
         facts = facts.union(guests.select("guid", zero, zero, zero))
         return facts.groupBy("guid").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_bad", "n_left")])
 
 
-def _named(log: DataFrame, guests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _guids_of(log: DataFrame, *more: Column | str) -> DataFrame:
+    return log.select(*RECORD_ID, guids_in("msg_key", "msg_value").alias("guids"), *more)
+
+
+def _named(rows: DataFrame, guests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ids of the records that name one of ``guests``, and rows and bad rows per guest; under null, those that name none.
 
-    Only ids and guids are shuffled here, never payloads. Copies of a record are counted first.
+    ``rows`` has a record's id, its guids and whether it is bad (1 or 0). Only what names a guest is shuffled, and never payloads.
     """
-    rows = classify_signals(log.select(*RECORD_ID, guids_in("msg_key", "msg_value").alias("guids"), "msg_value"))
-    records = rows.groupBy(*RECORD_ID, "guids", F.col("reason").isNotNull().cast("int").alias("bad")).agg(F.count("*").alias("n")).checkpoint()
-    hits = records.select(*RECORD_ID, "n", "bad", F.explode("guids").alias("guid")).join(guests, "guid", "left_semi").checkpoint()
-    named = hits.select(*RECORD_ID, "n", "bad").distinct()
+    rows = rows.checkpoint()
+    hits = rows.select("*", F.explode("guids").alias("guid")).join(guests, "guid", "left_semi").checkpoint()
+    copies = hits.groupBy(*RECORD_ID, "guids", "bad", "guid").agg(F.count("*").alias("n"))
+    named = copies.select(*RECORD_ID, "n", "bad").distinct()
     count = [F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.col("n") * F.col("bad")), F.lit(0)).alias("n_bad")]
-    others = records.select("n", "bad").union(named.select(-F.col("n"), "bad")).agg(*count)
-    per_guest = hits.groupBy("guid").agg(*count)
+    one = F.lit(1).cast("bigint").alias("n")
+    others = rows.select(one, "bad").union(named.select(-F.col("n"), "bad")).agg(*count)
+    per_guest = hits.select("guid", one, "bad").groupBy("guid").agg(*count)
     return named.select(*RECORD_ID), per_guest.union(others.select(F.lit(None).cast("string"), "n_rows", "n_bad"))

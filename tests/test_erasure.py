@@ -43,3 +43,19 @@ def test_erasing_from_an_empty_log(spark):
     log = erasure.SignalLog(spark)
     log.replace(spark.createDataFrame([], erasure.LOG_SCHEMA))
     assert [tuple(r) for r in log.erase(spark.createDataFrame([], "guid string")).collect()] == [(None, 0, 0, 0)]
+
+
+def test_each_payload_is_decoded_once(spark, monkeypatch):
+    """Made-up guests. Offset 1 stands for two different texts, offset 2 for copies, and offset 3 for a record without text."""
+    a, b = (f"{d * 8}-0000-4000-8000-{d * 12}" for d in "ab")
+    texts = [(1, a), (1, b), (1, "none"), (2, f"{a} {b}"), (2, f"{a} {b}"), (3, None), (4, '{"data":["view","Inn"]}')]
+    day, classify, decoded = datetime.datetime(2026, 3, 2), erasure.classify_signals, []
+    monkeypatch.setattr(erasure, "classify_signals", lambda rows: decoded.append(rows) or classify(rows))
+    log = erasure.SignalLog(spark)
+    log.replace(spark.createDataFrame([("t", 0, i, day, None, text and bytearray(text.encode())) for i, text in texts], erasure.LOG_SCHEMA))
+    report = log.erase(spark.createDataFrame([(a,), (b,)], "guid string"))
+    assert len(decoded) == 1
+    # What shares its id with a record that names a guest goes with it.
+    assert sorted(map(tuple, report.where("guid is not null").collect())) == [(a, 3, 3, 0), (b, 3, 3, 0)]
+    assert [r.n_left for r in report.where("guid is null").collect()] == [2]
+    assert sorted(r.kafka_offset for r in log.read().collect()) == [3, 4]
