@@ -13,6 +13,7 @@ from tallystream.sinks.action import act_on_rows
 from tallystream.sources.kafka import starting_offsets_from_positions
 from tallystream.sources.profiles import JobProfile, load_profiles
 from tallystream.sources.tables import read_table, stream_table
+from tallystream.streaming import jobs
 from tallystream.streaming.jobs import checkpoint_place, folder_writer, sliding_counts_stream, start_live_job
 from tallystream.streaming.progress import committing, read_commits
 from tests.support import assert_same_rows, data_dir, duck
@@ -124,3 +125,12 @@ def test_places_of_checkpoints_and_input_topics(spark, tmp_path):
     count = lambda batch, batch_id: seen.append((batch.rdd.getNumPartitions(), {r["topic"] for r in batch.select("topic").distinct().collect()}))
     start_live_job(p, source, str(tmp_path), action=count, available_now=True).awaitTermination()
     assert seen == [(3, {"lodging.signals.mobile"})]
+
+
+def test_counting_job_carries_only_what_it_counts(spark, tmp_path, monkeypatch):
+    seen, source = [], stream_table(spark, data_dir("sf0.001"), "signal_messages")
+    monkeypatch.setattr(jobs, "per_batch_count_action", lambda *args, **options: lambda batch, batch_id: seen.append(batch.columns))
+    p = JobProfile(profile="t", job_name="columns", checkpoint_enabled=False)
+    for mapper in (None, lambda records: records.select("topic", "msg_value", "kafka_ts")):
+        start_live_job(p, source, str(tmp_path), mapper=mapper, available_now=True).awaitTermination()
+    assert seen == [["kafka_ts", "epochMs", "msg_value"], ["kafka_ts", "msg_value"]]
